@@ -14,7 +14,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikelake.functions.events import NOISE_EVENTS, event_name, game_file_keys, round_half_even, unwrap_values
+from spikelake.functions.events import (
+    NOISE_EVENTS,
+    event_name,
+    game_file_filter,
+    game_file_keys,
+    round_half_even,
+    unwrap_values,
+)
 from spikelake.sources import schemas
 
 FILE_KEY = ("league_alias", "year", "platform_game_id")
@@ -79,15 +86,29 @@ def decoded_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_facts(parsed: DataFrame) -> DataFrame:
+def event_facts(
+    raw: DataFrame, leagues: Iterable[str] | None = None, years: Iterable[int] | None = None
+) -> DataFrame:
     """Narrow typed facts of every non-noise event, plus rows that failed to decode.
 
-    Columns: file_path, event_pos, name (NULL for a decoding fault), round_num
-    (the metadata round), then the typed fields of damage, configuration and
+    Reads the raw rows of the requested folders and years (one path test per
+    row, no key extraction: file_path is the game key downstream). Columns:
+    file_path, event_pos, name (NULL for a decoding fault), round_num (the
+    metadata round), then the typed fields of damage, configuration and
     round-end payloads (NULL for other types) and `damage_fault`, the status a
     damage event with a missing field causes.
     """
-    kept = parsed.filter(F.col("name").isNull() | ~F.col("name").isin(*NOISE_EVENTS))
+    fields = raw.filter(game_file_filter(F.col("file_path"), leagues, years)).select(
+        "file_path", "event_pos", F.from_json("event_json", schemas.EVENT_FIELDS).alias("_fields")
+    )
+    named = fields.withColumn("name", event_name(F.col("_fields"))).select(
+        "file_path",
+        "event_pos",
+        "name",
+        F.try_element_at("_fields", F.lit("metadata")).alias("metadata"),
+        F.try_element_at("_fields", F.col("name")).alias("payload"),
+    )
+    kept = named.filter(F.col("name").isNull() | ~F.col("name").isin(*NOISE_EVENTS))
     is_damage = F.col("name") == "damageEvent"
     is_config = F.col("name") == "configuration"
     is_round_end = F.col("name") == "roundEnded"
@@ -124,6 +145,7 @@ def event_facts(parsed: DataFrame) -> DataFrame:
         "event_pos",
         "name",
         round_num.alias("round_num"),
+        F.col("_meta.wallTime").alias("wall_time"),
         F.col("_dmg.causerId.value").alias("causer_num"),
         F.col("_dmg.victimId.value").alias("victim_num"),
         round_half_even(F.col("_dmg.damageDealt")).alias("damage"),

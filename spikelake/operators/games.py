@@ -80,18 +80,24 @@ class GameBuild:
         self.expected_rows = int(expected_rows)
         self._given_facts = facts
 
-    # ------------------------------------------------------------------ inputs
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use `df` (e.g. a materialised copy) as the result named `name` from now on.
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        return ev.restrict_files(ev.parse_events(self.events_raw), self.leagues, self.years)
+        Only results not yet used by another one can be pinned, so that every
+        consumer sees the same copy.
+        """
+        if not isinstance(type(self).__dict__.get(name), cached_property):
+            raise AttributeError(name)
+        self.__dict__[name] = df
+
+    # ------------------------------------------------------------------ inputs
 
     @cached_property
     def facts(self) -> DataFrame:
         """Typed facts of the requested files' events; a materialised copy if one was given."""
         if self._given_facts is not None:
             return self._given_facts
-        return ev.event_facts(self.parsed)
+        return ev.event_facts(self.events_raw, self.leagues, self.years)
 
     @cached_property
     def games(self) -> DataFrame:
@@ -370,6 +376,14 @@ class GameBuild:
         """The game statistics rows: one per accepted game, team, side and player."""
         return self.accepted_summary.select(*GAME_STATS_COLUMNS)
 
+    @cached_property
+    def game_starts(self) -> DataFrame:
+        """Earliest event wall time (ISO text, UTC) of each mapped game file."""
+        starts = self.facts.groupBy("file_path").agg(F.min("wall_time").alias("game_start"))
+        return starts.join(self.mapped_files.select("file_path", *FILE_KEY, "esports_game_id"), "file_path").select(
+            "league_alias", "year", "esports_game_id", "game_start"
+        )
+
     # ------------------------------------------------------- per-game detail
 
     @cached_property

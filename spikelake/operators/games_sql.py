@@ -313,3 +313,186 @@ WHERE CASE WHEN json_valid(r.event_json) AND json_type(r.event_json) = 'OBJECT'
 GROUP BY ALL
 """
 )
+
+AUDIT_STATUS_COUNTS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT league_alias, year, status, count(*) AS games,
+    CAST(sum(CASE WHEN status IN ('ok', 'bad_cardinality') THEN events_kept END) AS BIGINT) AS event_rows
+FROM audit GROUP BY ALL
+"""
+)
+
+RANKED_GAME_SUMMARY_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT *, row_number() OVER (
+    PARTITION BY league_alias, year, esports_game_id ORDER BY damage_dealt, team_id, team_mode, player_id
+) AS dealt_rank
+FROM game_stats
+"""
+)
+
+GAME_DAMAGE_BALANCE_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT league_alias, year, esports_game_id,
+    CAST(sum(damage_dealt) AS BIGINT) AS damage_dealt, CAST(sum(damage_taken) AS BIGINT) AS damage_taken,
+    CAST(sum(players_killed) AS BIGINT) AS players_killed, sum(damage_dealt) = sum(damage_taken) AS balanced
+FROM game_stats GROUP BY ALL
+"""
+)
+
+DROPPED_LEDGER_ROWS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT l.league_alias, l.year, l.platform_game_id, l.round_num, count(*) AS dropped_rows,
+    CAST(sum(l.damage_dealt + l.damage_taken) AS BIGINT) AS dropped_damage,
+    bool_or(rc.file_path IS NOT NULL) AS has_roster
+FROM ledger l
+JOIN healthy h ON h.file_path = l.file_path
+LEFT JOIN roster_configs rc ON rc.file_path = l.file_path AND rc.round_num = l.round_num
+WHERE NOT EXISTS (
+    SELECT 1 FROM rosters r
+    WHERE r.file_path = l.file_path AND r.round_num = l.round_num AND r.player_id = l.player_id
+)
+GROUP BY ALL
+"""
+)
+
+PLAYER_TOTALS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT league_alias, player_id,
+    count(DISTINCT (year, esports_game_id)) AS games,
+    count(DISTINCT CASE WHEN team_mode = 'A' THEN (year, esports_game_id) END) AS attack_games,
+    count(DISTINCT CASE WHEN team_mode = 'D' THEN (year, esports_game_id) END) AS defense_games,
+    CAST(sum(damage_dealt) AS BIGINT) AS damage_dealt, CAST(sum(damage_taken) AS BIGINT) AS damage_taken,
+    CAST(sum(players_killed) AS BIGINT) AS players_killed
+FROM game_stats GROUP BY ALL
+"""
+)
+
+TOURNAMENT_PLAYER_TOTALS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT s.league_alias, s.tournament_id, s.player_id, t.name AS tournament_name, t.status AS tournament_status,
+    count(DISTINCT (s.year, s.esports_game_id)) AS games,
+    CAST(sum(s.damage_dealt) AS BIGINT) AS damage_dealt, CAST(sum(s.damage_taken) AS BIGINT) AS damage_taken,
+    CAST(sum(s.players_killed) AS BIGINT) AS players_killed
+FROM game_stats s
+LEFT JOIN tournaments t ON t.league_alias = s.league_alias AND t.tournament_id = s.tournament_id
+GROUP BY ALL
+"""
+)
+
+MAP_STATS_SQL = (
+    GAME_BUILD_CTES
+    + """,
+game_map AS (
+    SELECT file_path, map_name FROM config
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY event_pos) = 1
+)
+SELECT a.league_alias, m.map_name, s.player_id, s.team_mode,
+    count(DISTINCT (a.year, a.esports_game_id)) AS games,
+    CAST(sum(s.damage_dealt) AS BIGINT) AS damage_dealt, CAST(sum(s.damage_taken) AS BIGINT) AS damage_taken,
+    CAST(sum(s.players_killed) AS BIGINT) AS players_killed
+FROM summary s
+JOIN audit a ON a.file_path = s.file_path AND a.status = 'ok'
+LEFT JOIN game_map m ON m.file_path = s.file_path
+GROUP BY ALL
+"""
+)
+
+PISTOL_ROUND_STATS_SQL = (
+    GAME_BUILD_CTES
+    + """,
+round_end AS (
+    SELECT file_path, TRY_CAST(event_json -> '$.roundEnded' ->> 'roundNumber' AS BIGINT) AS round_num,
+        TRY_CAST(event_json -> '$.roundEnded.winningTeam' ->> 'value' AS BIGINT) AS winning_team
+    FROM named WHERE name = 'roundEnded'
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path, TRY_CAST(event_json -> '$.roundEnded' ->> 'roundNumber' AS BIGINT) ORDER BY event_pos
+    ) = 1
+),
+pistol_sums AS (
+    SELECT file_path, round_num, player_id, sum(damage_dealt) AS dd, sum(damage_taken) AS dt, sum(players_killed) AS pk
+    FROM joined WHERE round_num IN (1, 13) GROUP BY ALL
+)
+SELECT a.league_alias, a.year, a.esports_game_id, r.round_num, r.player_id, r.team_id, r.team_mode,
+    CAST(coalesce(p.dd, 0) AS BIGINT) AS damage_dealt, CAST(coalesce(p.dt, 0) AS BIGINT) AS damage_taken,
+    CAST(coalesce(p.pk, 0) AS BIGINT) AS players_killed,
+    CASE WHEN we.id IS NULL THEN NULL ELSE we.id = r.team_id END AS round_won
+FROM rosters r
+JOIN audit a ON a.file_path = r.file_path AND a.status = 'ok'
+LEFT JOIN pistol_sums p ON p.file_path = r.file_path AND p.round_num = r.round_num AND p.player_id = r.player_id
+LEFT JOIN round_end e ON e.file_path = r.file_path AND e.round_num = r.round_num
+LEFT JOIN entries we ON we.league_alias = a.league_alias AND we.platform_game_id = a.platform_game_id
+    AND we.kind = 'team' AND we.num = e.winning_team
+WHERE r.round_num IN (1, 13)
+"""
+)
+
+LEAGUE_POOL_SIZES_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT l.league_alias, count(DISTINCT s.player_id) AS players, count(DISTINCT (s.year, s.esports_game_id)) AS games
+FROM req_leagues l LEFT JOIN game_stats s ON s.league_alias = l.league_alias
+GROUP BY ALL
+"""
+)
+
+PLAYERS_IN_LEAGUE_SQL = GAME_BUILD_CTES + "SELECT DISTINCT player_id FROM game_stats WHERE league_alias = 'vct-challengers'"
+
+RANDOM_PLAYERS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT player_id FROM (SELECT DISTINCT player_id FROM game_stats WHERE league_alias = 'vct-challengers')
+ORDER BY md5('42:' || CAST(player_id AS VARCHAR)), player_id LIMIT 10
+"""
+)
+
+PLAYER_STATS_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT year, esports_game_id, player_id, damage_dealt, damage_taken, players_killed,
+    CASE WHEN team_mode = 'A' THEN 'attacking team' ELSE 'defending team' END AS team_role
+FROM game_stats WHERE player_id IN (SELECT player_id FROM players)
+"""
+)
+
+PLAYER_STATS_BY_YEAR_SQL = (
+    GAME_BUILD_CTES
+    + """
+SELECT year, esports_game_id, player_id, damage_dealt, damage_taken, players_killed,
+    CASE WHEN team_mode = 'A' THEN 'attacking team' ELSE 'defending team' END AS team_role
+FROM game_stats WHERE player_id IN (SELECT player_id FROM players) AND year IN (2024)
+"""
+)
+
+STATEMENTS = {
+    "build_game_stats": GAME_STATS_SQL,
+    "game_audit": GAME_AUDIT_SQL,
+    "round_rosters": ROUND_ROSTERS_SQL,
+    "damage_events": DAMAGE_EVENTS_SQL,
+    "damage_ledger": DAMAGE_LEDGER_SQL,
+    "round_damage": ROUND_DAMAGE_SQL,
+    "game_summary": GAME_SUMMARY_SQL,
+    "complete_games": COMPLETE_GAMES_SQL,
+    "faulty_games": FAULTY_GAMES_SQL,
+    "audit_status_counts": AUDIT_STATUS_COUNTS_SQL,
+    "ranked_game_summary": RANKED_GAME_SUMMARY_SQL,
+    "game_damage_balance": GAME_DAMAGE_BALANCE_SQL,
+    "dropped_ledger_rows": DROPPED_LEDGER_ROWS_SQL,
+    "player_totals": PLAYER_TOTALS_SQL,
+    "tournament_player_totals": TOURNAMENT_PLAYER_TOTALS_SQL,
+    "map_stats": MAP_STATS_SQL,
+    "pistol_round_stats": PISTOL_ROUND_STATS_SQL,
+    "league_pool_sizes": LEAGUE_POOL_SIZES_SQL,
+    "players_in_league": PLAYERS_IN_LEAGUE_SQL,
+    "random_players": RANDOM_PLAYERS_SQL,
+    "player_stats": PLAYER_STATS_SQL,
+    "player_stats_by_year": PLAYER_STATS_BY_YEAR_SQL,
+    "build_game_stats_incremental": GAME_STATS_SQL,
+    "compact_game_stats": GAME_STATS_SQL,
+}
