@@ -1,7 +1,7 @@
 """Scouting queries that combine statistics and regions, stated as plain SQL (DuckDB dialect).
 
 Defaults as in the ready-to-run queries: seed 42, shortlists of 10, league
-'vct-challengers' and region 'EMEA' where one is needed.
+'vct-challengers' and region 'NA' where one is needed.
 """
 
 from spikelake.operators.games_sql import GAME_BUILD_CTES
@@ -38,9 +38,9 @@ region_lookup AS ({REGION_LOOKUP_SQL})
 SELECT player_id FROM (
     SELECT DISTINCT s.player_id FROM game_stats s
     WHERE s.league_alias = 'vct-challengers'
-      AND s.player_id IN (SELECT player_id FROM region_lookup WHERE league_region = 'EMEA')
+      AND s.player_id IN (SELECT player_id FROM region_lookup WHERE league_region = 'NA')
 )
-ORDER BY md5('42:' || CAST(player_id AS VARCHAR)), player_id LIMIT 3
+ORDER BY md5('42:' || CAST(player_id AS VARCHAR)), player_id LIMIT 5
 """
 )
 

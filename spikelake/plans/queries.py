@@ -26,7 +26,8 @@ from spikelake.sources.tables import Lake
 SEED = 42
 SHORTLIST = 10
 SCOUTED_LEAGUE = LEAGUES[0]
-SCOUTED_REGION = "EMEA"
+SCOUTED_REGION = "NA"
+REGION_SHORTLIST = 5
 
 
 def _lake(spark: SparkSession, root: str) -> Lake:
@@ -264,7 +265,7 @@ def random_players(spark: SparkSession, root: str) -> DataFrame:
 def random_players_in_region(spark: SparkSession, root: str) -> DataFrame:
     stats = _stored_stats(spark, root)
     lookup = _region_lookup(spark, root)
-    return scouting.random_players_in_region(stats, lookup, SCOUTED_LEAGUE, SCOUTED_REGION, 3, SEED)
+    return scouting.random_players_in_region(stats, lookup, SCOUTED_LEAGUE, SCOUTED_REGION, REGION_SHORTLIST, SEED)
 
 
 def player_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,8 @@ def _norm(value):
     if isinstance(value, dict):
         return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        # A struct: compared by field name, like the dict a SQL engine returns.
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict(recursive=False).items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
