@@ -377,7 +377,7 @@ TOURNAMENT_PLAYER_TOTALS_SQL = (
     GAME_BUILD_CTES
     + """
 SELECT s.league_alias, s.tournament_id, s.player_id, t.name AS tournament_name, t.status AS tournament_status,
-    count(DISTINCT (s.year, s.esports_game_id)) AS games,
+    count(DISTINCT CASE WHEN s.esports_game_id IS NOT NULL THEN (s.year, s.esports_game_id) END) AS games,
     CAST(sum(s.damage_dealt) AS BIGINT) AS damage_dealt, CAST(sum(s.damage_taken) AS BIGINT) AS damage_taken,
     CAST(sum(s.players_killed) AS BIGINT) AS players_killed
 FROM game_stats s
@@ -436,7 +436,7 @@ WHERE r.round_num IN (1, 13)
 LEAGUE_POOL_SIZES_SQL = (
     GAME_BUILD_CTES
     + """
-SELECT l.league_alias, count(DISTINCT s.player_id) AS players, count(DISTINCT (s.year, s.esports_game_id)) AS games
+SELECT l.league_alias, count(DISTINCT s.player_id) AS players, count(DISTINCT CASE WHEN s.esports_game_id IS NOT NULL THEN (s.year, s.esports_game_id) END) AS games
 FROM req_leagues l LEFT JOIN game_stats s ON s.league_alias = l.league_alias
 GROUP BY ALL
 """

@@ -8,20 +8,29 @@ executor costs a re-read of Parquet, not a re-parse of the feed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder the session names (spark.checkpoint.dir or setCheckpointDir)."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The checkpoint folder the session names (spark.checkpoint.dir or setCheckpointDir).
+
+    On a cluster the folder must be set, since every executor has to reach it.
+    A local-mode session without one (a laptop, a test) gets a fresh folder
+    of its own, which is then registered as the session's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call sparkContext.setCheckpointDir"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared checkpoint folder: set spark.checkpoint.dir or call sparkContext.setCheckpointDir"
+            )
+        folder = tempfile.mkdtemp(prefix="spikelake-")
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
