@@ -53,16 +53,20 @@ def staged_build(
     years: Iterable[int] | None = None,
     expected_rows: int = EXPECTED_SUMMARY_ROWS,
 ) -> GameBuild:
-    """A GameBuild whose event facts, summary and audit are materialised under `work`.
-
-    The facts are parsed from JSON once; the summary (a few dozen rows per
-    game) and the audit (one row per game) are then small tables that the
-    statistics, the audit and the per-game queries all read.
+    """A GameBuild whose event facts, per-round tables, summary and audit are materialised under `work`.
+
+    The facts are parsed from JSON once. The expected games (one row per game
+    and year), the defining configuration of each round, the per-round ledger
+    and the rosters (a few hundred rows per game each) are then written once,
+    since both the summary and the fault checks of the audit read them; the
+    summary (a few dozen rows per game) and the audit (one row per game) are
+    small tables that the statistics and the per-game queries all read.
     """
     first = GameBuild(events, mappings, lake_files, leagues, years, expected_rows)
     facts = stage(first.facts, f"{work}/facts")
     build = GameBuild(events, mappings, lake_files, leagues, years, expected_rows, facts=facts)
-    build.pin("summary", stage(build.summary, f"{work}/summary"))
+    for name in ("games", "first_configs", "ledger_by_player", "rosters_by_number", "summary"):
+        build.pin(name, stage(getattr(build, name), f"{work}/{name}"))
     build.pin("audit_full", stage(build.audit_full, f"{work}/audit"))
     return build
 
