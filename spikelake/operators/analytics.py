@@ -128,6 +128,28 @@ def pistol_round_stats(
     )
 
 
+def round_win_rates(rosters: DataFrame, results: DataFrame, accepted_files: DataFrame) -> DataFrame:
+    """Per league, team and side: rounds played, rounds with a known winner, rounds won and win rate.
+
+    rosters: roster rows (file_path, round_num, team_id, team_mode) of each
+    round's defining configuration; results: the first roundEnded winner per
+    file and round, in in-game numbers; accepted_files: file_path with
+    league_alias and the team mapping of accepted games. A round without a
+    round-end event counts as played but not decided; win_rate is won over
+    decided, NULL when none was decided.
+    """
+    sides = rosters.select("file_path", "round_num", "team_id", "team_mode").distinct()
+    base = sides.join(accepted_files, "file_path", "inner").join(results, ["file_path", "round_num"], "left")
+    winner_id = F.try_element_at("team_mapping", F.col("winning_team"))
+    won = F.coalesce(winner_id == F.col("team_id"), F.lit(False)).cast("int")
+    totals = base.groupBy("league_alias", "team_id", "team_mode").agg(
+        F.count(F.lit(1)).alias("rounds_played"),
+        F.count("winning_team").alias("rounds_decided"),
+        F.sum(won).cast("bigint").alias("rounds_won"),
+    )
+    return totals.withColumn("win_rate", F.round(F.try_divide(F.col("rounds_won"), F.col("rounds_decided")), 4))
+
+
 def leadership_ranking(pistol: DataFrame) -> DataFrame:
     """Rank players per league for the in-game leader role by their pistol-round record.
 

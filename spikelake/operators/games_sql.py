@@ -433,6 +433,47 @@ WHERE r.round_num IN (1, 13)
 """
 )
 
+ROUND_WIN_RATES_SQL = (
+    GAME_BUILD_CTES
+    + """,
+round_end AS (
+    SELECT file_path, TRY_CAST(event_json -> '$.roundEnded' ->> 'roundNumber' AS BIGINT) AS round_num,
+        TRY_CAST(event_json -> '$.roundEnded.winningTeam' ->> 'value' AS BIGINT) AS winning_team
+    FROM named WHERE name = 'roundEnded'
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path, TRY_CAST(event_json -> '$.roundEnded' ->> 'roundNumber' AS BIGINT) ORDER BY event_pos
+    ) = 1
+),
+sides AS (SELECT DISTINCT file_path, round_num, team_id, team_mode FROM rosters),
+side_rounds AS (
+    SELECT a.league_alias, s.team_id, s.team_mode, e.winning_team,
+        CASE WHEN we.id = s.team_id THEN 1 ELSE 0 END AS won
+    FROM sides s
+    JOIN audit a ON a.file_path = s.file_path AND a.status = 'ok'
+    LEFT JOIN round_end e ON e.file_path = s.file_path AND e.round_num = s.round_num
+    LEFT JOIN entries we ON we.league_alias = a.league_alias AND we.platform_game_id = a.platform_game_id
+        AND we.kind = 'team' AND we.num = e.winning_team
+)
+SELECT league_alias, team_id, team_mode, count(*) AS rounds_played, count(winning_team) AS rounds_decided,
+    CAST(sum(won) AS BIGINT) AS rounds_won, round(sum(won) / nullif(count(winning_team), 0), 4) AS win_rate
+FROM side_rounds GROUP BY ALL
+"""
+)
+
+SIDE_PROFILES_SQL = (
+    GAME_BUILD_CTES
+    + """,
+per_game AS (
+    SELECT league_alias, player_id, team_mode, year, esports_game_id,
+        sum(damage_dealt) AS d, sum(damage_taken) AS t, sum(players_killed) AS k
+    FROM game_stats GROUP BY ALL
+)
+SELECT league_alias, player_id, CASE WHEN team_mode = 'A' THEN 'attacking team' ELSE 'defending team' END AS team_role,
+    count(*) AS games, avg(d) AS avg_damage_dealt, avg(t) AS avg_damage_taken, avg(k) AS avg_players_killed
+FROM per_game GROUP BY ALL
+"""
+)
+
 LEAGUE_POOL_SIZES_SQL = (
     GAME_BUILD_CTES
     + """
@@ -489,6 +530,8 @@ STATEMENTS = {
     "map_stats": MAP_STATS_SQL,
     "pistol_round_stats": PISTOL_ROUND_STATS_SQL,
     "league_pool_sizes": LEAGUE_POOL_SIZES_SQL,
+    "round_win_rates": ROUND_WIN_RATES_SQL,
+    "side_profiles": SIDE_PROFILES_SQL,
     "players_in_league": PLAYERS_IN_LEAGUE_SQL,
     "random_players": RANDOM_PLAYERS_SQL,
     "player_stats": PLAYER_STATS_SQL,

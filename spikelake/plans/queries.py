@@ -321,6 +321,18 @@ def pistol_round_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.pistol_round_stats(rosters, b.joined, ev.round_results(b.facts), accepted)
 
 
+def round_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    b = _staged(spark, root)
+    accepted = b.audit_full.filter(F.col("status") == "ok").select("file_path", "league_alias")
+    accepted = accepted.join(b.mapped_files.select("file_path", "team_mapping"), "file_path")
+    rosters = b.rosters_by_number.select("file_path", "round_num", "team_id", "team_mode")
+    return analytics.round_win_rates(rosters, ev.round_results(b.facts), accepted)
+
+
+def side_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.side_profiles(_stored_stats(spark, root))
+
+
 def leadership_ranking(spark: SparkSession, root: str) -> DataFrame:
     return analytics.leadership_ranking(pistol_round_stats(spark, root))
 
