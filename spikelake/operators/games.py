@@ -123,14 +123,19 @@ class GameBuild:
     def distinct_facts(self) -> DataFrame:
         """Decoded non-noise events, one row per (file_path, event_pos).
 
-        Repeated rows are exact copies, so they share the metadata round; the
-        exchange on (file_path, round_num) both removes them and clusters the
-        hits for the per-round ledger aggregate.
+        Repeated rows are exact copies, so a distinct over the columns the
+        ledger and the counts read removes them. It is a hash aggregate that
+        runs map-side before its exchange, so a file delivered many times
+        over collapses in every input task instead of sending all its copies
+        to one task.
         """
         return (
             self.facts.filter(F.col("name").isNotNull())
-            .repartition("file_path", "round_num")
-            .dropDuplicates(["file_path", "round_num", "event_pos"])
+            .select(
+                "file_path", "round_num", "event_pos", "name", "causer_num", "victim_num", "damage", "kill_event",
+                "damage_fault",
+            )
+            .distinct()
         )
 
     @cached_property
