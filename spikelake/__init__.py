@@ -7,7 +7,7 @@ processed by one distributed plan.
 """
 
 LEAGUES = ("vct-challengers", "game-changers", "vct-international")
-"""The three league folder aliases of the feed, in the order the scripts list them."""
+"""The three league folder aliases of the feed."""
 
 DEFAULT_YEARS = (2024,)
 """Year folders a statistics build reads unless told otherwise."""

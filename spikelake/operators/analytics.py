@@ -223,7 +223,7 @@ def replacement_candidates(stats: DataFrame, player_id: int, league: str, role:
 
     The profile is the per-game average of damage dealt, damage taken and
     kills on that side (role); distance is Euclidean after dividing each
-    statistic by its league-and-role standard deviation. The reference row
+    statistic by its league-and-role standard deviation. The baseline row
     (target profile and spreads) is a single row, so broadcasting it is safe;
     candidates are ranked by distance and the n closest returned.
     """
@@ -233,8 +233,8 @@ def replacement_candidates(stats: DataFrame, player_id: int, league: str, role:
     target = profiles.filter(F.col("player_id") == F.lit(int(player_id))).select(
         *key, *[F.col(f"avg_{c}").alias(f"t_{c}") for c in SUMS]
     )
-    reference = target.join(spread, key, "inner")
-    cand = profiles.filter(F.col("player_id") != F.lit(int(player_id))).join(F.broadcast(reference), key, "inner")
+    baseline = target.join(spread, key, "inner")
+    cand = profiles.filter(F.col("player_id") != F.lit(int(player_id))).join(F.broadcast(baseline), key, "inner")
     dist = F.lit(0.0)
     for c in SUMS:
         sd = F.greatest(F.coalesce(F.col(f"sd_{c}"), F.lit(0.0)), F.lit(1e-9))

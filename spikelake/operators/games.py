@@ -56,7 +56,7 @@ def _fault(pos: Column, priority: int, status: str) -> list[Column]:
 class GameBuild:
     """Lazily built DataFrames of one statistics build over the given tables.
 
-    Parameters follow the reference build: league folders (all three by
+    Parameters are those of a default build: league folders (all three by
     default), year folders ([2024] by default) and the number of summary rows a
     complete game has (20). Properties are cached per instance so that every
     consumer of an intermediate result shares one logical plan.

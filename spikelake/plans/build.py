@@ -32,7 +32,7 @@ PLAYER_REGION_TABLE = "player_region"
 
 
 class BuildStopped(RuntimeError):
-    """A strict build met a fault at which the reference scripts stop; nothing was written."""
+    """A strict build met a game fault that stops it (malformed mapping or game, unmapped id); nothing was written."""
 
 
 @dataclass

@@ -3,7 +3,7 @@
 `root` is the folder holding the landed tables (`{root}/{table}.parquet`).
 Queries that read stored tables first run the job that writes them, into a
 fresh folder under the session's shared checkpoint folder, exactly as a
-scheduled build followed by a lookup would. Parameters are the reference
+scheduled build followed by a lookup would. Parameters are the library
 defaults: all three league folders, year 2024, 20 summary rows per game,
 shortlists of 10 drawn with seed 42.
 """
