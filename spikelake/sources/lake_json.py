@@ -179,3 +179,53 @@ def list_lake_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("modificationTime").alias("modified_at"),
         )
     )
+
+
+class RawLake:
+    """The raw JSON lake under one root, read lazily in the landed-table shapes.
+
+    It offers the same table names as `tables.Lake`, so the statistics and
+    master-data jobs run on the lake as published, plain or gzipped, without
+    a separate landing step. `years` limits which year folders of game files
+    are read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        leagues: Iterable[str] | None = None,
+        years: Iterable[int] | None = None,
+    ):
+        self.spark = spark
+        self.root = root
+        self.league_aliases = leagues
+        self.years = years
+
+    @property
+    def game_events(self) -> DataFrame:
+        return read_game_files(self.spark, self.root, self.league_aliases, self.years)
+
+    @property
+    def game_mappings(self) -> DataFrame:
+        return read_game_mappings(self.spark, self.root, self.league_aliases)
+
+    @property
+    def lake_files(self) -> DataFrame:
+        return list_lake_files(self.spark, self.root)
+
+    @property
+    def leagues(self) -> DataFrame:
+        return read_leagues(self.spark, self.root, self.league_aliases)
+
+    @property
+    def tournaments(self) -> DataFrame:
+        return read_tournaments(self.spark, self.root, self.league_aliases)
+
+    @property
+    def teams(self) -> DataFrame:
+        return read_teams(self.spark, self.root, self.league_aliases)
+
+    @property
+    def players(self) -> DataFrame:
+        return read_players(self.spark, self.root, self.league_aliases)

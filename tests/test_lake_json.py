@@ -94,3 +94,47 @@ def test_lake_listing_names_every_json_file_with_its_size(spark, lake_root):
     assert len(listing) == 8
     g1 = listing["vct-challengers/games/2024/val:g1.json"]
     assert g1.size_bytes == os.path.getsize(os.path.join(lake_root, "vct-challengers/games/2024/val:g1.json"))
+
+
+def _write_lake_from_tables(root: str, source: str) -> None:
+    """Write the sample tables back out as a raw lake: one JSON array per game and master file."""
+    import pyarrow.parquet as pq
+
+    events = pq.read_table(f"{source}/game_events.parquet").to_pandas()
+    events = events.drop_duplicates(["file_path", "event_pos"]).sort_values(["file_path", "event_pos"])
+    for path, rows in events.groupby("file_path"):
+        _write(root, path, "[" + ",".join(rows["event_json"]) + "]")
+    mappings = pq.read_table(f"{source}/game_mappings.parquet").to_pandas().sort_values("record_pos")
+
+    def as_object(entries):
+        return None if entries is None else {e["key"]: e["value"] for e in entries}
+
+    for alias, rows in mappings.groupby("league_alias"):
+        records = [
+            {
+                "platformGameId": r.platform_game_id,
+                "esportsGameId": r.esports_game_id,
+                "tournamentId": r.tournament_id,
+                "teamMapping": as_object(r.team_mapping),
+                "participantMapping": as_object(r.participant_mapping),
+            }
+            for r in rows.itertuples()
+        ]
+        _write(root, f"{alias}/esports-data/mapping_data.json", json.dumps(records))
+
+
+def test_build_over_the_raw_lake_equals_the_build_over_landed_tables(spark):
+    from conftest import tables
+    from spikelake.operators.games import GameBuild
+    from spikelake.sources.tables import Lake
+
+    source = tables("sf0.001")
+    root = tempfile.mkdtemp(prefix="raw-lake-", dir="/tmp")
+    _write_lake_from_tables(root, source)
+    landed = Lake(spark, source)
+    raw = lake_json.RawLake(spark, root)
+    expected = GameBuild(landed.game_events, landed.game_mappings, landed.lake_files).stats
+    got = GameBuild(raw.game_events, raw.game_mappings, raw.lake_files).stats
+    rows = sorted(tuple(r) for r in got.collect())
+    assert rows == sorted(tuple(r) for r in expected.collect())
+    assert rows
