@@ -31,7 +31,10 @@ from spikelake.plans import build as jobs
 from spikelake.sources import schemas, stored
 
 RAW_EVENTS_TABLE = "_event_rows"
-FILE_BUCKETS = 64
+FILE_BUCKETS = 1024
+"""Hash buckets of file_path in the raw event table. A batch re-reads the rows
+seen so far of the buckets it touched, so the share of history one batch
+reads is about (files in the batch) / FILE_BUCKETS."""
 
 
 def _bucket(path_col) -> F.Column:
