@@ -119,7 +119,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     gone = written(gone.select(F.col("doc.doc_id").alias("id"), F.col("doc.text_hash").alias("hash"), "gone"), "deleted-lines")
     names = [c for c in docs.columns if c != "n_deleted"]
     rows = docs.select(F.struct(*names).alias("row"), F.xxhash64("text").alias("text_hash"))
-    rows = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    # one plan at every size: documents meet their deleted lines by a sorted merge
+    rows = rows.join(gone.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     left = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda x, i: ~F.array_contains("gone", i)), "\n")
     rows = rows.withColumn("left", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left))
     rows = rows.withColumn("left", F.when(F.col("gone").isNull() | F.col("left").rlike(WORD), F.col("left")).otherwise(""))
