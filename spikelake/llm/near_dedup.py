@@ -7,7 +7,8 @@ one that a hash of its number picks (optimal densification). Bands of the
 signature put sets into buckets. In a bucket only the pairs with its centre are
 compared at first, on the full sets. Only in buckets that then still hold
 several components are the members outside the largest one compared with the
-rest; where those are many, only with members that share a rare shingle.
+rest; where those are many, only with members that share a rare shingle and can
+reach the similarity by its rank in both sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -33,7 +34,7 @@ BANDS, ROWS = 32, 5
 
 BINS = BANDS * ROWS
 
-OUTLIERS = 32
+OUTLIERS = 4
 """Members outside a bucket's largest component that are each compared with the whole bucket."""
 
 
@@ -102,7 +103,7 @@ def _open(members: DataFrame) -> DataFrame:
 
 
 def _rare_keys(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """node and key: the rarest shingles of each set, as far as another set has them too.
+    """node, key, rank and size: the rarest shingles of each set, as far as another set has them too.
 
     Of two sets with the wanted similarity, each has one of its rarest shingles
     in common with the other's, if as many are taken as the smaller may lack,
@@ -112,22 +113,26 @@ def _rare_keys(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     counts = items.groupBy("key").agg(F.count("*").alias("n"))
     ranked = items.join(counts, "key").withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("n", "key")))
     lacking = F.floor(F.col("size") * (100 - MIN_SIMILARITY) / 100)
-    return ranked.where((F.col("rank") <= lacking + 1) & (F.col("n") > 1)).select("node", "key")
+    return ranked.where((F.col("rank") <= lacking + 1) & (F.col("n") > 1)).select("node", "key", "rank", "size")
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Pairs of members of a bucket, one of them outside its largest component and the other in another than it."""
-    outliers = members.where("component != main").select("key", F.col("node").alias("a"), F.col("component").alias("other"))
-    pairs = members.join(outliers, "key").where("component != other")
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+def _across(members: DataFrame, possible: Column) -> DataFrame:
+    """Possible pairs of members of a bucket, one of them outside its largest component and the other in another than it."""
+    outliers = members.where("component != main").select("key", *(F.col(c).alias(f"other_{c}") for c in members.columns if c != "key"))
+    pairs = members.join(outliers, (members["key"] == outliers["key"]) & (F.col("component") != F.col("other_component")) & possible)
+    return pairs.select(F.least("other_node", "node").alias("a"), F.greatest("other_node", "node").alias("b")).distinct()
 
 
 def _left_over(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs in open buckets whose link could still join two components."""
     members = written(_open(members), "open-buckets")
     crowd = members.where(F.col("outliers") > OUTLIERS).select("node", "component").distinct()
-    rare = _rare_keys(crowd.select("node"), sets).join(crowd, "node")
-    return _across(members.where(F.col("outliers") <= OUTLIERS)).unionByName(_across(_open(rare))).distinct()
+    rare = written(_rare_keys(crowd.select("node"), sets).join(crowd, "node"), "rare-shingles")
+    # the first rare shingle that two sets share bounds their overlap: what ranks before it, the other set lacks
+    overlap = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
+    enough = overlap * (100 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.col("size") + F.col("other_size"))
+    few = members.where(F.col("outliers") <= OUTLIERS)
+    return _across(few, F.lit(True)).unionByName(_across(_open(rare), enough)).distinct()
 
 
 def link(docs: DataFrame) -> DataFrame:
@@ -155,7 +160,8 @@ def link(docs: DataFrame) -> DataFrame:
     wanted = written(members.select("node").distinct().join(rows.select(F.col("row").alias("node"), "doc_id", "text_hash"), "node"), "candidates")
     wanted = wanted.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    # one plan at every size: texts meet the wanted rows by a sorted merge
+    texts = texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     sets = written(texts.select("node", shingles("text").alias("shingles")), "sets")
 
     stars = members.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
