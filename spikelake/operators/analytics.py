@@ -150,26 +150,34 @@ def round_win_rates(rosters: DataFrame, results: DataFrame, accepted_files: Data
     return totals.withColumn("win_rate", F.round(F.try_divide(F.col("rounds_won"), F.col("rounds_decided")), 4))
 
 
+PRIOR_ROUNDS = 10
+"""Even rounds that every player's pistol record starts with in the ranking."""
+
+
 def leadership_ranking(pistol: DataFrame) -> DataFrame:
     """Rank players per league for the in-game leader role by their pistol-round record.
 
     Winning the two pistol rounds takes coordination rather than aim, so the
-    ranking favours the pistol-round win rate, then pistol rounds played (a
-    steadier rate), then kills in those rounds.
+    ranking favours the share of decided pistol rounds that were won, then
+    pistol rounds played, then kills in those rounds. Ranks go by a share
+    damped with PRIOR_ROUNDS rounds won by half, so that a single win does not
+    outrank a long strong record.
     """
     per_player = pistol.groupBy("league_alias", "player_id").agg(
         F.count(F.lit(1)).alias("pistol_rounds"),
+        F.count("round_won").alias("decided"),
         F.sum(F.coalesce(F.col("round_won").cast("int"), F.lit(0))).cast("bigint").alias("pistol_wins"),
         F.sum("players_killed").alias("pistol_kills"),
         F.sum("damage_dealt").alias("pistol_damage"),
     )
-    rate = F.col("pistol_wins") / F.col("pistol_rounds")
+    rate = F.try_divide("pistol_wins", "decided")
+    damped = (F.col("pistol_wins") + PRIOR_ROUNDS / 2) / (F.col("decided") + PRIOR_ROUNDS)
     per_league = Window.partitionBy("league_alias").orderBy(
-        F.desc("win_rate"), F.desc("pistol_rounds"), F.desc("pistol_kills"), "player_id"
+        F.desc(damped), F.desc("pistol_rounds"), F.desc("pistol_kills"), "player_id"
     )
     return per_player.withColumn("win_rate", F.round(rate, 4)).withColumn(
         "leadership_rank", F.row_number().over(per_league).cast("bigint")
-    )
+    ).drop("decided")
 
 
 def per_game_player_rows(stats: DataFrame, game_starts: DataFrame | None = None) -> DataFrame:
@@ -262,7 +270,7 @@ TEAM_ROLES = ("duelist", "initiator", "controller", "sentinel", "flex")
 
 
 def compose_team(shortlist_rows: DataFrame) -> DataFrame:
-    """Pick five players of each league's shortlist and give each a role.
+    """Pick five players of all leagues' shortlists together and give each a role.
 
     `shortlist_rows` are scouting_report rows (per-game rows of shortlisted
     players). Players are scored by kills plus damage per game (150 damage
@@ -271,7 +279,8 @@ def compose_team(shortlist_rows: DataFrame) -> DataFrame:
     dealt initiator, the least damage taken sentinel, the most attacking
     games controller, and the remaining player flex.
     """
-    per_player = shortlist_rows.groupBy("league_alias", "player_id").agg(
+    per_player = shortlist_rows.groupBy("player_id").agg(
+        F.min("league_alias").alias("league_alias"),
         F.count_distinct("year", "esports_game_id").alias("games"),
         F.sum("players_killed").alias("kills"),
         F.sum("damage_dealt").alias("dealt"),
@@ -286,18 +295,17 @@ def compose_team(shortlist_rows: DataFrame) -> DataFrame:
         .withColumn("taken_pg", F.col("taken") / g)
         .withColumn("score", F.col("kills_pg") + F.col("dealt_pg") / 150.0)
     )
-    league = Window.partitionBy("league_alias")
-    team = prof.withColumn("_pick", F.row_number().over(league.orderBy(F.desc("score"), "player_id"))).filter(
-        F.col("_pick") <= 5
-    )
-    r_duelist = F.row_number().over(league.orderBy(F.desc("kills_pg"), "player_id"))
+    everyone = Window.partitionBy()
+    best = prof.orderBy(F.desc("score"), "player_id").limit(5)
+    team = best.withColumn("_pick", F.row_number().over(everyone.orderBy(F.desc("score"), "player_id")))
+    r_duelist = F.row_number().over(everyone.orderBy(F.desc("kills_pg"), "player_id"))
     team = team.withColumn("_r1", r_duelist)
     rest1 = F.when(F.col("_r1") > 1, F.col("dealt_pg"))
-    team = team.withColumn("_r2", F.row_number().over(league.orderBy(F.desc_nulls_last(rest1), "player_id")))
+    team = team.withColumn("_r2", F.row_number().over(everyone.orderBy(F.desc_nulls_last(rest1), "player_id")))
     rest2 = F.when((F.col("_r1") > 1) & (F.col("_r2") > 1), F.col("taken_pg"))
-    team = team.withColumn("_r3", F.row_number().over(league.orderBy(F.asc_nulls_last(rest2), "player_id")))
+    team = team.withColumn("_r3", F.row_number().over(everyone.orderBy(F.asc_nulls_last(rest2), "player_id")))
     rest3 = F.when((F.col("_r1") > 1) & (F.col("_r2") > 1) & (F.col("_r3") > 1), F.col("attack_rows"))
-    team = team.withColumn("_r4", F.row_number().over(league.orderBy(F.desc_nulls_last(rest3), "player_id")))
+    team = team.withColumn("_r4", F.row_number().over(everyone.orderBy(F.desc_nulls_last(rest3), "player_id")))
     role = (
         F.when(F.col("_r1") == 1, F.lit(TEAM_ROLES[0]))
         .when(F.col("_r2") == 1, F.lit(TEAM_ROLES[1]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikelake.functions.events import (
@@ -28,6 +28,15 @@ FILE_KEY = ("league_alias", "year", "platform_game_id")
 """A game file: folder alias, year folder and platform game id, all taken from the path."""
 
 
+def _parsed_once(event_json: str) -> Column:
+    """The event's fields, from a generator of one row.
+
+    Filters on the event's name then stay above the parse, instead of being
+    pushed to the scan with a second parse of their own.
+    """
+    return F.explode(F.array(F.from_json(event_json, schemas.EVENT_FIELDS)))
+
+
 def parse_events(raw: DataFrame) -> DataFrame:
     """One row per raw row with the game keys of its path, its event name and JSON parts.
 
@@ -39,7 +48,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
         "file_path",
         "event_pos",
         *game_file_keys(F.col("file_path")),
-        F.from_json("event_json", schemas.EVENT_FIELDS).alias("_fields"),
+        _parsed_once("event_json").alias("_fields"),
     ).filter(F.col("league_alias").isNotNull())
     named = fields.withColumn("name", event_name(F.col("_fields")))
     return named.select(
@@ -99,7 +108,7 @@ def event_facts(
     damage event with a missing field causes.
     """
     fields = raw.filter(game_file_filter(F.col("file_path"), leagues, years)).select(
-        "file_path", "event_pos", F.from_json("event_json", schemas.EVENT_FIELDS).alias("_fields")
+        "file_path", "event_pos", _parsed_once("event_json").alias("_fields")
     )
     named = fields.withColumn("name", event_name(F.col("_fields"))).select(
         "file_path",

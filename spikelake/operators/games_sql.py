@@ -498,7 +498,7 @@ PLAYER_STATS_SQL = (
     + """
 SELECT year, esports_game_id, player_id, damage_dealt, damage_taken, players_killed,
     CASE WHEN team_mode = 'A' THEN 'attacking team' ELSE 'defending team' END AS team_role
-FROM game_stats WHERE player_id IN (SELECT player_id FROM players)
+FROM game_stats WHERE league_alias = 'vct-challengers' AND player_id IN (SELECT player_id FROM players)
 """
 )
 
@@ -507,7 +507,7 @@ PLAYER_STATS_BY_YEAR_SQL = (
     + """
 SELECT year, esports_game_id, player_id, damage_dealt, damage_taken, players_killed,
     CASE WHEN team_mode = 'A' THEN 'attacking team' ELSE 'defending team' END AS team_role
-FROM game_stats WHERE player_id IN (SELECT player_id FROM players) AND year IN (2024)
+FROM game_stats WHERE league_alias = 'vct-challengers' AND player_id IN (SELECT player_id FROM players) AND year IN (2024)
 """
 )
 

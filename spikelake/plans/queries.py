@@ -269,24 +269,14 @@ def random_players_in_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of every recorded player id, looked up in each league and stacked."""
-    stats = _stored_stats(spark, root)
-    ids = _requested_ids(spark, root)
-    out = None
-    for league in LEAGUES:
-        part = scouting.player_stats(stats, ids, league)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Statistics of every recorded player id in one league."""
+    return scouting.player_stats(_stored_stats(spark, root), _requested_ids(spark, root), SCOUTED_LEAGUE)
 
 
 def player_stats_by_year(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stored_stats(spark, root)
-    ids = _requested_ids(spark, root)
-    out = None
-    for league in LEAGUES:
-        part = scouting.player_stats_by_year(stats, ids, league, [2024])
-        out = part if out is None else out.unionByName(part)
-    return out
+    return scouting.player_stats_by_year(
+        _stored_stats(spark, root), _requested_ids(spark, root), SCOUTED_LEAGUE, [2024]
+    )
 
 
 def player_regions(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,9 @@ Layout of a lake root (files may be gzipped, as the feed publishes them)::
     {root}/{league_alias}/esports-data/{leagues,tournaments,teams,players,mapping_data}.json[.gz]
     {root}/{league_alias}/games/{year}/{platform_game_id}.json[.gz]
 
-Each file is one JSON array. A file is read whole (`wholetext`), parsed with an
+Each file is one JSON array. A file is read whole (gzipped or not), parsed with an
 explicit schema and exploded with its positions, so file order survives as
-`event_pos` / `record_pos`; the gzip codec follows the file extension. Game
+`event_pos` / `record_pos`. Game
 file names contain colons (`val:<uuid>.json`), which Hadoop's checksummed
 local file system rejects, so local roots are read through the raw local file
 system and folders are listed with a glob filter instead of a glob path.
@@ -15,16 +15,24 @@ system and folders are listed with a glob filter instead of a glob path.
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from spikelake import DEFAULT_YEARS, LEAGUES
 from spikelake.sources import schemas
 
 _JSON_FILES = "*.json*"
 
+PART_RECORDS = 1 << 32
+MAX_PARTS = 1 << 20
+"""Positions in numbered parts of a file (name-01.json, ...) are negative, so that they sort in
+file order: before the unnumbered file, whose records count from 0."""
+
 
 def _relative(path_col: F.Column, root: str) -> F.Column:
     """The path below the lake root (URL-decoded), as the landed tables store it."""
@@ -35,23 +43,46 @@ def _relative(path_col: F.Column, root: str) -> F.Column:
 
 def _reader(spark: SparkSession):
     return (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", _JSON_FILES)
+        spark.read.option("pathGlobFilter", _JSON_FILES)
         .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .option("fs.file.impl.disable.cache", True)
     )
 
 
+@F.pandas_udf(StringType())
+def _unpacked(paths: pd.Series, contents: pd.Series) -> pd.Series:
+    """The text of each file; empty if it is gzipped and can't be unpacked to its end."""
+
+    def text(path: str, content: bytes) -> str:
+        try:
+            return (gzip.decompress(content) if path.endswith(".gz") else content).decode("utf-8", "replace")
+        except (EOFError, OSError, zlib.error):
+            return ""
+
+    return pd.Series([text(p, c) for p, c in zip(paths, contents, strict=True)], dtype=object)
+
+
 def _read_texts(spark: SparkSession, folders: list[str]) -> DataFrame:
     existing = [f for f in folders if _exists(spark, f)]
     if not existing:
         return spark.createDataFrame([], "value string, file_path string, landed_at timestamp")
-    return _reader(spark).text(existing).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+    files = _reader(spark).format("binaryFile").load(existing)
+    return files.select(
+        _unpacked("path", "content").alias("value"),
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
     )
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside a folder."""
+    if not _exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,11 +97,13 @@ def read_game_files(
 
     A file that is not a valid JSON array (e.g. truncated) gives one row
     holding its whole text, so the build reports the game as malformed
-    instead of silently losing it; an empty array gives no rows.
+    instead of silently losing it; an empty array gives no rows. Without
+    `leagues` or `years`, every league or year folder of the lake is read.
     """
-    leagues = list(LEAGUES if leagues is None else leagues)
-    years = [int(y) for y in (DEFAULT_YEARS if years is None else years)]
-    folders = [f"{root.rstrip('/')}/{a}/games/{y}" for a in leagues for y in years]
+    root = root.rstrip("/")
+    leagues = _subfolders(spark, root) if leagues is None else list(leagues)
+    games = {a: _subfolders(spark, f"{root}/{a}/games") if years is None else list(years) for a in leagues}
+    folders = [f"{root}/{a}/games/{y}" for a, found in games.items() for y in found]
     texts = _read_texts(spark, folders)
     parsed = texts.select(
         _relative(F.col("file_path"), root).alias("file_path"),
@@ -90,19 +123,20 @@ def read_game_files(
 
 
 def _master_texts(spark: SparkSession, root: str, leagues: Iterable[str] | None, name: str) -> DataFrame:
-    leagues = list(LEAGUES if leagues is None else leagues)
+    leagues = _subfolders(spark, root) if leagues is None else list(leagues)
     folders = [f"{root.rstrip('/')}/{a}/esports-data" for a in leagues]
     texts = _read_texts(spark, folders)
     rel = _relative(F.col("file_path"), root)
-    return texts.filter(rel.rlike(f"/esports-data/{name}\\.json(\\.gz)?$")).select(
-        F.split(rel, "/")[0].alias("league_alias"), "value"
+    part = F.regexp_extract(rel, r"-([0-9]+)\.json", 1).try_cast("bigint")
+    return texts.filter(rel.rlike(f"/esports-data/{name}(-[0-9]+)?\\.json(\\.gz)?$")).select(
+        F.split(rel, "/")[0].alias("league_alias"), "value", F.coalesce(part - MAX_PARTS, F.lit(0)).alias("part")
     )
 
 
 def _records(spark: SparkSession, root: str, leagues, name: str, schema: str) -> DataFrame:
     return _master_texts(spark, root, leagues, name).select(
-        "league_alias", F.posexplode(F.from_json("value", f"array<{schema}>")).alias("record_pos", "r")
-    ).select("league_alias", F.col("record_pos").cast("bigint"), "r.*")
+        "league_alias", "part", F.posexplode(F.from_json("value", f"array<{schema}>")).alias("record_pos", "r")
+    ).select("league_alias", (F.col("record_pos") + F.col("part") * PART_RECORDS).alias("record_pos"), "r.*")
 
 
 def read_game_mappings(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ Statistics and audit are partitioned by league_alias and year. Writers never
 overwrite a table in place: new partition contents are written to a hidden
 staging folder inside the table (Spark ignores names starting with '_'), and
 only when that write has succeeded is each affected partition folder swapped
-for its staged copy by two renames. A failed job therefore leaves the table
-as it was, and a partition is seen either with its old files or its new ones.
+for its staged copy by two renames; if one fails, those made before are undone.
+A failed job therefore leaves the table as it was. Between the two renames a
+reader that lists the table finds the partition missing; it never finds a mix
+of old and new files.
 Partitions whose new content is empty are removed, which a plain dynamic
 partition overwrite would leave behind.
 """
@@ -79,6 +81,11 @@ def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return out
 
 
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def replace_partitions(
     df: DataFrame,
     table: str,
@@ -89,12 +96,16 @@ def replace_partitions(
 ) -> list[str]:
     """Make the listed partitions of `table` hold exactly df's rows for them.
 
-    df must hold only rows of the listed partitions. Returns the relative
-    folders that were replaced. When `files_per_partition` gives a file count
+    df must hold only rows of the listed partitions, else ValueError is raised
+    and nothing changes. If a folder cannot be moved, those moved before are put
+    back. Formats with a log of their own, such as Delta, are refused: moving
+    folders would break it. Returns the relative folders that were replaced. When `files_per_partition` gives a file count
     per partition (keyed by its values), rows are spread over that many
     writer tasks by a hash of the row, so each partition gets at most that
     many files.
     """
+    if fmt not in ("parquet", "orc"):
+        raise ValueError(f"partitions of a {fmt} table cannot be replaced by moving folders")
     spark = df.sparkSession
     targets = sorted({partition_folder(spark, p, columns) for p in partitions})
     fs, root = _fs(spark, table)
@@ -116,16 +127,28 @@ def replace_partitions(
         out = df.hint("rebalance", *columns)
     out.write.format(fmt).partitionBy(*columns).mode("errorifexists").save(staging)
     Path = _jvm(spark).org.apache.hadoop.fs.Path
-    for rel in targets:
-        old, new, gone = Path(f"{table}/{rel}"), Path(f"{staging}/{rel}"), Path(f"{trash}/{rel}")
-        if fs.exists(old):
-            fs.mkdirs(gone.getParent())
-            if not fs.rename(old, gone):
-                raise OSError(f"could not move {old} aside")
-        if fs.exists(new):
-            fs.mkdirs(old.getParent())
-            if not fs.rename(new, old):
-                raise OSError(f"could not move {new} into place")
+    stray = sorted(set(list_partitions(spark, staging, columns)) - set(targets))
+    if stray:
+        fs.delete(Path(staging), True)
+        raise ValueError(f"rows outside the partitions to replace: {', '.join(stray)}")
+    done = []
+    try:
+        for rel in targets:
+            old, new, gone = Path(f"{table}/{rel}"), Path(f"{staging}/{rel}"), Path(f"{trash}/{rel}")
+            if fs.exists(old):
+                fs.mkdirs(gone.getParent())
+                _move(fs, old, gone)
+                done.append((old, gone))
+            if fs.exists(new):
+                fs.mkdirs(old.getParent())
+                _move(fs, new, old)
+                done.append((new, old))
+    except Exception:
+        for source, target in reversed(done):
+            _move(fs, target, source)
+        fs.delete(Path(trash), True)
+        fs.delete(Path(staging), True)
+        raise
     fs.delete(Path(trash), True)
     fs.delete(Path(staging), True)
     return targets

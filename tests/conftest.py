@@ -6,21 +6,12 @@ set with nulls and repeated rows) comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
-def tables(name: str) -> str:
-    return f"{data_dir()}/{name}"
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from spikelake.operators.games import STOPPING, GameBuild
 from spikelake.plans import build as jobs
 from spikelake.plans.staging import new_run_folder

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from sample_tables import tables
 from spikelake.operators import games_sql
 from spikelake.plans.staging import new_run_folder
 from spikelake.sources.tables import Lake

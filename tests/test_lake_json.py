@@ -57,6 +57,7 @@ def test_game_files_keep_file_order_and_flag_broken_files(spark, lake_root):
         "vct-challengers/games/2024/val:g1.json",
         "game-changers/games/2024/val:g2.json.gz",
         "vct-challengers/games/2024/val:cut.json",
+        "vct-challengers/games/2023/val:old.json",
     }
     g1 = sorted(by_file["vct-challengers/games/2024/val:g1.json"], key=lambda r: r.event_pos)
     assert [json.loads(r.event_json)["metadata"]["sequenceNumber"] for r in g1] == [0, 1, 2]
@@ -124,7 +125,7 @@ def _write_lake_from_tables(root: str, source: str) -> None:
 
 
 def test_build_over_the_raw_lake_equals_the_build_over_landed_tables(spark):
-    from conftest import tables
+    from sample_tables import tables
     from spikelake.operators.games import GameBuild
     from spikelake.sources.tables import Lake
 

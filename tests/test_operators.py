@@ -84,7 +84,7 @@ def test_stat_trend_annotation_matches_running_mean(spark):
     assert len(lone) == 1 and lone[0].trend == "new"
 
 
-def test_leadership_ranking_orders_by_win_rate_then_rounds_then_kills(spark):
+def test_leadership_ranking_damps_short_records_and_ignores_undecided_rounds(spark):
     pistol = [
         ("L", 1, True, 2, 300), ("L", 1, True, 1, 100),
         ("L", 2, True, 3, 200),
@@ -97,14 +97,14 @@ def test_leadership_ranking_orders_by_win_rate_then_rounds_then_kills(spark):
     stats = defaultdict(lambda: [0, 0, 0])
     for league, pid, won, kills, _ in pistol:
         s = stats[(league, pid)]
-        s[0] += 1
+        s[0] += won is not None
         s[1] += 1 if won else 0
         s[2] += kills
     for league in ("L", "M"):
         keys = sorted((k for k in stats if k[0] == league),
-                      key=lambda k: (-stats[k][1] / stats[k][0], -stats[k][0], -stats[k][2], k[1]))
+                      key=lambda k: (-(stats[k][1] + 5) / (stats[k][0] + 10), -stats[k][0], -stats[k][2], k[1]))
         assert [got[k].leadership_rank for k in keys] == list(range(1, len(keys) + 1))
-    assert got[("L", 3)].pistol_wins == 0 and got[("L", 3)].pistol_rounds == 2
+    assert got[("L", 3)].win_rate == 0 and got[("L", 3)].pistol_rounds == 2
 
 
 def test_replacement_candidates_match_brute_force_distance(spark):
