@@ -44,7 +44,7 @@ def describe(text: str | None) -> list[float]:
 
 
 def described(texts: pd.Series) -> np.ndarray:
-    return np.array([describe(t) for t in texts], dtype=float).reshape(len(texts), -1)
+    return np.array([describe(t) for t in texts], dtype=float)
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,9 @@ class BoostedTrees:
     def fit(
         cls, x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rate: float = 0.15, smooth: float = 5.0
     ) -> BoostedTrees:
-        """Newton boosting of the logistic loss; `smooth` shrinks leaves that hold few rows."""
+        """Newton boosting of the logistic loss; `smooth` shrinks leaves that hold few rows. No rows give no trees."""
+        if not len(y):
+            return cls(np.zeros((0, 0), np.int64), np.zeros((0, 0)), np.zeros((0, 1)), 0.0)
         mean = (y.sum() + 1) / (len(y) + 2)
         start = float(np.log(mean / (1 - mean)))
         edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
@@ -128,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Boos
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", describe_all("text").alias("x"))
     table = rows.toPandas()
     table = table.loc[table["x"].map(tuple).sort_values(kind="stable").index]  # the order rows arrive in does not matter
-    x = np.array(table["x"].tolist(), dtype=float).reshape(len(table), -1)
+    x = np.array(table["x"].tolist(), dtype=float)
     return BoostedTrees.fit(x, (table["label"].to_numpy() > 0).astype(float))
 
 
