@@ -137,8 +137,8 @@ def merge_game_stats(
     """Merge a new build into the stored table game by game and return the table after the merge.
 
     Every game (league_alias, year, esports_game_id) with a row in the new
-    audit gets exactly the new build's rows (none unless its status is ok);
-    all other rows stay as they are, duplicates included. Only the partitions
+    audit gets exactly the new build's rows (none unless its status is ok), and
+    so does a game whose file the new audit gives to another game; all other rows stay as they are, duplicates included. Only the partitions
     holding such games are rewritten, through staging, so a failure leaves the
     table unchanged; merging the same build twice equals merging it once. The
     audit table next to it receives the new audit rows the same way.
@@ -156,13 +156,14 @@ def merge_game_stats(
             part_filter = F.lit(False)
             for alias, year in parts:
                 part_filter = part_filter | ((F.col("league_alias") == alias) & (F.col("year") == year))
+            old_audit = stored.read_game_audit(spark, audit_table, fmt).filter(part_filter)
+            files = audit.select("league_alias", "year", "platform_game_id")
+            renamed = old_audit.join(files, files.columns, "left_semi").filter(F.col("esports_game_id").isNotNull())
             old = stored.read_game_stats(spark, stats_table, fmt).filter(part_filter)
-            kept = old.join(games, key, "left_anti")
+            kept = old.join(games.unionByName(renamed.select(*key)), key, "left_anti")
             added = new_stats.select(*GAME_STATS_COLUMNS).join(ok_games, key, "left_semi")
             stored.write_game_stats(kept.unionByName(added), stats_table, parts, fmt)
-            old_audit = stored.read_game_audit(spark, audit_table, fmt).filter(part_filter)
-            kept_audit = old_audit.join(audit.select("league_alias", "year", "platform_game_id"),
-                                        ["league_alias", "year", "platform_game_id"], "left_anti")
+            kept_audit = old_audit.join(files, files.columns, "left_anti")
             stored.write_game_audit(kept_audit.unionByName(audit), audit_table, parts, fmt)
     finally:
         remove_folder(spark, work)

@@ -12,6 +12,11 @@ game file share one landing time). Each micro-batch
 3. merges the result game by game into the statistics table and its audit,
    rewriting only the league-year partitions that changed.
 
+Each run first compares the expected games (mapping record and landed file)
+with those that the run before it saw, and rebuilds the ones that are new or
+changed from their stored rows. A mapping or listing that arrives after its
+game file, or is corrected later, therefore takes effect at the next run.
+
 Progress is kept in the stream's checkpoint, so a stopped job resumes where
 it left off, and since steps 1 and 3 are idempotent, a batch that is
 replayed after a crash changes nothing. After the whole input has been
@@ -26,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelake import EXPECTED_SUMMARY_ROWS
-from spikelake.operators.games import GameBuild
+from spikelake.operators.games import FILE_KEY, GameBuild
 from spikelake.plans import build as jobs
+from spikelake.plans.staging import new_run_folder, remove_folder, stage
 from spikelake.sources import schemas, stored
 
 RAW_EVENTS_TABLE = "_event_rows"
+EXPECTED_GAMES_TABLE = "_expected_games"
 FILE_BUCKETS = 1024
 """Hash buckets of file_path in the raw event table. A batch re-reads the rows
 seen so far of the buckets it touched, so the share of history one batch
@@ -41,33 +48,70 @@ def _bucket(path_col) -> F.Column:
     return F.pmod(F.xxhash64(path_col), F.lit(FILE_BUCKETS)).cast("int")
 
 
-def batch_processor(
-    spark: SparkSession,
-    table_root: str,
-    read_mappings: Callable[[], DataFrame],
-    read_lake_files: Callable[[], DataFrame],
-    leagues: Iterable[str] | None = None,
-    years: Iterable[int] | None = None,
-    expected_rows: int = EXPECTED_SUMMARY_ROWS,
-) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function of the incremental build."""
-    raw_table = f"{table_root}/{RAW_EVENTS_TABLE}"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
+class IncrementalBuild:
+    """Keeps the statistics table under `table_root` current; the parameters are those of a batch build."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_root: str,
+        read_mappings: Callable[[], DataFrame],
+        read_lake_files: Callable[[], DataFrame],
+        leagues: Iterable[str] | None = None,
+        years: Iterable[int] | None = None,
+        expected_rows: int = EXPECTED_SUMMARY_ROWS,
+    ):
+        self.spark = spark
+        self.table_root = table_root
+        self.raw_table = f"{table_root}/{RAW_EVENTS_TABLE}"
+        self.read_mappings = read_mappings
+        self.read_lake_files = read_lake_files
+        self.scope = (None if leagues is None else list(leagues), None if years is None else list(years), expected_rows)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """The foreachBatch function: stores the rows, then rebuilds the files they belong to."""
         rows = batch.select(*schemas.GAME_EVENTS.fieldNames()).withColumn("file_bucket", _bucket(F.col("file_path")))
-        rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{raw_table}/batch_id={batch_id}")
-        touched = rows.select("file_path", "file_bucket").distinct()
-        buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
-        if not buckets:
-            return
-        seen = spark.read.option("basePath", raw_table).parquet(raw_table).filter(F.col("file_bucket").isin(buckets))
-        files = spark.read.parquet(f"{raw_table}/batch_id={batch_id}").select("file_path").distinct()
-        events = seen.join(files, "file_path", "left_semi").select(*schemas.GAME_EVENTS.fieldNames())
-        build = GameBuild(events, read_mappings(), read_lake_files(), leagues, years, expected_rows)
-        audit = build.audit_full.join(files, "file_path", "left_semi").select(*schemas.GAME_AUDIT_COLUMNS)
-        jobs.merge_game_stats(spark, table_root, build.stats, audit)
-
-    return process
+        folder = f"{self.raw_table}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("file_bucket").parquet(folder)
+        if not batch.isEmpty():
+            self.rebuild(self.spark.read.parquet(folder).select("file_path").distinct())
+
+    def rebuild(self, files: DataFrame) -> None:
+        """Rebuilds the games of the given files (column file_path) from all their stored rows."""
+        work = new_run_folder(self.spark, "incremental-build")
+        try:
+            files = stage(files, f"{work}/files")
+            buckets = [r[0] for r in files.select(_bucket(F.col("file_path"))).distinct().collect()]
+            if not buckets:
+                return
+            seen = self.spark.read.option("basePath", self.raw_table).parquet(self.raw_table)
+            events = seen.filter(F.col("file_bucket").isin(buckets)).join(files, "file_path", "left_semi")
+            events = events.select(*schemas.GAME_EVENTS.fieldNames())
+            build = jobs.staged_build(self.spark, events, self.read_mappings(), self.read_lake_files(), work, *self.scope)
+            audit = build.audit_full.join(files, "file_path", "left_semi").select(*schemas.GAME_AUDIT_COLUMNS)
+            jobs.merge_game_stats(self.spark, self.table_root, build.stats, audit)
+        finally:
+            remove_folder(self.spark, work)
+
+    def rebuild_remapped(self) -> None:
+        """Rebuilds stored files whose mapping record or listing is new or changed since the last run."""
+        work = new_run_folder(self.spark, "expected-games")
+        table = f"{self.table_root}/{EXPECTED_GAMES_TABLE}"
+        try:
+            no_events = self.spark.createDataFrame([], schemas.GAME_EVENTS)
+            games = GameBuild(no_events, self.read_mappings(), self.read_lake_files(), *self.scope).games
+            content = F.md5(F.to_json(F.struct(*[c for c in games.columns if c != "record_pos"])))
+            games = stage(games.select(*FILE_KEY, "file_path", content.alias("content")), f"{work}/games")
+            if stored.exists(self.spark, self.raw_table):
+                changed = games.filter(F.col("file_path").isNotNull())
+                if stored.exists(self.spark, table):
+                    changed = changed.join(self.spark.read.parquet(table), [*FILE_KEY, "content"], "left_anti")
+                landed = self.spark.read.parquet(self.raw_table).select("file_path").distinct()
+                self.rebuild(changed.select("file_path").distinct().join(landed, "file_path", "left_semi"))
+            # only now: a run that fails before this line finds the same changes again
+            games.write.mode("overwrite").parquet(table)
+        finally:
+            remove_folder(self.spark, work)
 
 
 def run_incremental_build(
@@ -82,15 +126,19 @@ def run_incremental_build(
     expected_rows: int = EXPECTED_SUMMARY_ROWS,
     files_per_batch: int = 8,
 ) -> None:
-    """Consume every file now in `landing` (oldest first), then stop; call again to resume."""
+    """Consume every file now in `landing` (oldest first), then stop; call again to resume.
+
+    Games whose mapping or listing changed since the last call are rebuilt first.
+    """
+    build = IncrementalBuild(spark, table_root, read_mappings, read_lake_files, leagues, years, expected_rows)
+    build.rebuild_remapped()
     stream = (
         spark.readStream.schema(schemas.GAME_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    process = batch_processor(spark, table_root, read_mappings, read_lake_files, leagues, years, expected_rows)
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.foreachBatch(build.process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

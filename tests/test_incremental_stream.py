@@ -40,3 +40,20 @@ def test_stream_with_restart_and_redelivery_equals_batch_build(spark):
     assert diff(spark_rows(read_incremental_stats(spark, out)), expected) == ""
     run_stream()
     assert diff(spark_rows(read_incremental_stats(spark, out)), expected) == ""
+
+
+def test_mappings_that_arrive_or_change_after_their_games_take_effect(spark):
+    root = tables("sf0.001")
+    lake = Lake(spark, root)
+    run = new_run_folder(spark, "late-mappings")
+    landing, out, checkpoint = f"{run}/landing", f"{run}/tables", f"{run}/checkpoint"
+    lake.game_events.write.parquet(landing)
+    # made-up first version of the records: one league has none yet, the others name other games than in the end
+    early = lake.game_mappings.filter("league_alias != 'vct-international'")
+    early = early.withColumn("esports_game_id", F.regexp_replace("esports_game_id", r"^\s*1", "2"))
+    expected = duckdb_rows(root, games_sql.GAME_STATS_SQL)
+    for mappings in (early, lake.game_mappings):
+        before = read_incremental_stats(spark, out).count()
+        run_incremental_build(spark, landing, out, checkpoint, lambda m=mappings: m, lambda: lake.lake_files)
+    assert before > 0
+    assert diff(spark_rows(read_incremental_stats(spark, out)), expected) == ""
