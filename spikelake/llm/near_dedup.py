@@ -168,7 +168,8 @@ def link(docs: DataFrame) -> DataFrame:
     links = written(_confirmed(stars, sets), "star-links")
     known = components(links)
     placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    links = links.unionByName(_confirmed(_left_over(placed, sets), sets))
+    # what is known hangs under its component already, so only new links take further rounds
+    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_confirmed(_left_over(placed, sets), sets))
     linked = nodes.join(components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
 
     alone = rows.where("n_shingles = 0").withColumn("component", F.col("row"))
