@@ -27,7 +27,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return near_dedup.keep_one(docs)
+    return near_dedup.keep_one(docs, min_similarity=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

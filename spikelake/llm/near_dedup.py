@@ -1,7 +1,7 @@
 """Near-duplicate documents: one-permutation MinHash, banded buckets, star-shaped candidates.
 
 Documents are linked when their sets of five-word shingles have a Jaccard
-similarity of at least MIN_SIMILARITY. Each set is hashed once; the smallest
+similarity of at least min_similarity per cent. Each set is hashed once; the smallest
 hash in each of BINS ranges is its signature, and an empty range borrows from
 one that a hash of its number picks (optimal densification). Bands of the
 signature put sets into buckets. In a bucket only the pairs with its centre are
@@ -26,11 +26,11 @@ from spikelake.llm.components import components
 from spikelake.llm.corpus import text_of, written
 from spikelake.llm.shingles import mixed, shingle_set
 
-MIN_SIMILARITY = 85
-"""Per cent of the shingles of two documents that both have."""
+MIN_SIMILARITY = 80
+"""Per cent of the shingles of two documents that both have, unless the caller sets another limit."""
 
 BANDS, ROWS = 32, 5
-"""Two sets with similarity 0.85 share no band with a chance of (1 - 0.85**5)**32, below 1e-8."""
+"""Two sets with similarity 0.8 share no band with a chance of (1 - 0.8**5)**32, 3e-6; with 0.85 it is below 1e-7."""
 
 BINS = BANDS * ROWS
 
@@ -84,14 +84,14 @@ def shingles(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: shingle_set(t).view(np.int64))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
     """The pairs a, b whose full sets are similar enough."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
     # sets of very different size cannot reach the similarity
-    sizes = F.least(F.size("set_a"), F.size("set_b")) * 100 >= F.greatest(F.size("set_a"), F.size("set_b")) * MIN_SIMILARITY
-    return pairs.join(left, "a").join(right, "b").where(sizes & (100 * both >= MIN_SIMILARITY * union)).select("a", "b")
+    sizes = F.least(F.size("set_a"), F.size("set_b")) * 100 >= F.greatest(F.size("set_a"), F.size("set_b")) * min_similarity
+    return pairs.join(left, "a").join(right, "b").where(sizes & (100 * both >= min_similarity * union)).select("a", "b")
 
 
 def _open(members: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _open(members: DataFrame) -> DataFrame:
     return members.join(keys, "key")
 
 
-def _rare_keys(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _rare_keys(nodes: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
     """node, key, rank and size: the rarest shingles of each set, as far as another set has them too.
 
     Of two sets with the wanted similarity, each has one of its rarest shingles
@@ -112,7 +112,7 @@ def _rare_keys(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     items = sets.join(nodes, "node").select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     counts = items.groupBy("key").agg(F.count("*").alias("n"))
     ranked = items.join(counts, "key").withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("n", "key")))
-    lacking = F.floor(F.col("size") * (100 - MIN_SIMILARITY) / 100)
+    lacking = F.floor(F.col("size") * (100 - min_similarity) / 100)
     return ranked.where((F.col("rank") <= lacking + 1) & (F.col("n") > 1)).select("node", "key", "rank", "size")
 
 
@@ -123,19 +123,19 @@ def _across(members: DataFrame, possible: Column) -> DataFrame:
     return pairs.select(F.least("other_node", "node").alias("a"), F.greatest("other_node", "node").alias("b")).distinct()
 
 
-def _left_over(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _left_over(members: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
     """Pairs in open buckets whose link could still join two components."""
     members = written(_open(members), "open-buckets")
     crowd = members.where(F.col("outliers") > OUTLIERS).select("node", "component").distinct()
-    rare = written(_rare_keys(crowd.select("node"), sets).join(crowd, "node"), "rare-shingles")
+    rare = written(_rare_keys(crowd.select("node"), sets, min_similarity).join(crowd, "node"), "rare-shingles")
     # the first rare shingle that two sets share bounds their overlap: what ranks before it, the other set lacks
     overlap = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
-    enough = overlap * (100 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.col("size") + F.col("other_size"))
+    enough = overlap * (100 + min_similarity) >= min_similarity * (F.col("size") + F.col("other_size"))
     few = members.where(F.col("outliers") <= OUTLIERS)
     return _across(few, F.lit(True)).unionByName(_across(_open(rare), enough)).distinct()
 
 
-def link(docs: DataFrame) -> DataFrame:
+def link(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     """One row per document: n_shingles, component_id (the smallest doc_id it is linked with, directly or not) and kept.
 
     Also has text_hash, which together with doc_id finds the row again. A text
@@ -165,11 +165,12 @@ def link(docs: DataFrame) -> DataFrame:
     sets = written(texts.select("node", shingles("text").alias("shingles")), "sets")
 
     stars = members.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    links = written(_confirmed(stars, sets), "star-links")
+    links = written(_confirmed(stars, sets, min_similarity), "star-links")
     known = components(links)
     placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     # what is known hangs under its component already, so only new links take further rounds
-    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_confirmed(_left_over(placed, sets), sets))
+    more = _confirmed(_left_over(placed, sets, min_similarity), sets, min_similarity)
+    links = known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
     linked = nodes.join(components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
 
     alone = rows.where("n_shingles = 0").withColumn("component", F.col("row"))
@@ -181,9 +182,9 @@ def link(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("first_row")).alias("kept"), "text_hash")
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     """The documents without near-duplicates: one of each component stays, with its columns as they were."""
-    kept = link(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    kept = link(docs, min_similarity).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_hash"))
     found = rows.join(kept, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     return found.dropDuplicates(["id", "hash"]).select("doc.*")

@@ -69,7 +69,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates of every document, and which of them stays."""
-    return near_dedup.link(read(spark, folder, "documents", "doc_id", "text")).drop("text_hash")
+    return near_dedup.link(read(spark, folder, "documents", "doc_id", "text"), min_similarity=85).drop("text_hash")
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:

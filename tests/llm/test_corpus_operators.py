@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spikelake.llm import (
     bpe, exact_dedup, licenses, line_dedup, main_text, mixing, near_dedup, personal_data, quality_classifier, quality_rules,
 )
@@ -181,7 +182,8 @@ def test_repeated_runs_equal_every_stretch_with_an_earlier_copy(spark):
     assert {(r.doc.doc_id, r.line) for r in got} == want
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("least", [80, 85])
+def test_near_copies_equal_all_pairs(spark, least):
     rng = random.Random(4)
     base = [[f"w{rng.randrange(500)}" for _ in range(150)] for _ in range(4)]
     docs = []
@@ -199,13 +201,21 @@ def test_near_copies_equal_all_pairs(spark):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
-    got = near_dedup.link(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = near_dedup.link(spark.createDataFrame(docs, "doc_id long, text string"), least).collect()
     assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in got} == {i: (root(i), len(sets[i]), root(i) == i) for i in sets}
 
 
+def test_pipeline_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(204)]
+    edited = [f"new{i}" if i in (50, 90, 130, 170) else w for i, w in enumerate(words)]  # 180 of 220 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+    assert near_dedup.keep_one(docs, 85).count() == 2
+
+
 def test_quality_models_tell_symbols_from_prose(spark):
     rng = random.Random(6)
     junk = [" ".join(w + "###" for w in prose(rng, 60).split()) for _ in range(60)]
