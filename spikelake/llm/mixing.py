@@ -26,6 +26,9 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 """A source gives at most so many times its own words."""
 
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
+"""A word with the white space after it, the first one also with what stands before it."""
+
 BUCKET_ROWS = 256
 ROUNDS = 10
 
@@ -130,14 +133,16 @@ def mix(docs: DataFrame, *carry: str) -> DataFrame:
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself, in the columns of documents, with shard and slot: one row per piece.
 
-    The text of a piece is its words, joined by spaces. n_chars, if there is
-    such a column, is that of the piece. Sort by slot for the final order.
+    The text of a piece is cut from the document as it stands, each word with
+    the white space after it, so line breaks and indentation stay and all pieces
+    of a document together are its whole text. n_chars, if there is such a
+    column, is that of the piece. Sort by slot for the final order.
     """
     mixed = mix(docs, *docs.columns).where(F.size("pieces") > 0)
-    words = mixed.withColumn("words", F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)))
+    words = mixed.withColumn("words", F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0)))
 
     def cut(p: Column) -> Column:
-        text = F.array_join(F.slice("words", (p["first"] + 1).cast("int"), p["n_words"].cast("int")), " ")
+        text = F.array_join(F.slice("words", (p["first"] + 1).cast("int"), p["n_words"].cast("int")), "")
         place = permuted(p["slot"], F.col("all_slots"), F.lit("shards"))
         return F.struct(place.alias("slot"), text.alias("text"))
 
