@@ -158,10 +158,13 @@ def link(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     members = written(members.join(centres, "key").select("key", "node", F.col("centre.node").alias("centre")), "stars")
 
     wanted = written(members.select("node").distinct().join(rows.select(F.col("row").alias("node"), "doc_id", "text_hash"), "node"), "candidates")
-    wanted = wanted.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    # in a struct, missing ids are equal
+    wanted = wanted.select("node", "text_hash", F.struct("doc_id").alias("id"))
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"), F.struct("doc_id").alias("id"))
     # one plan at every size: texts meet the wanted rows by a sorted merge
-    texts = texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    texts = texts.join(wanted.hint("merge"), ["text_hash", "id"])
+    # repeated rows all meet the same node, which needs its set once; grouped as joined, no text moves again
+    texts = texts.groupBy("text_hash", "id").agg(F.first("node").alias("node"), F.first("text").alias("text"))
     sets = written(texts.select("node", shingles("text").alias("shingles")), "sets")
 
     stars = members.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
