@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from spikelake.llm.corpus import text_of
 
 CONTEXT_CHARS = 40
-"""How far before a span a context word may stand."""
+"""How far before or after a span a context word may stand."""
+
+NEAR_MATCHES = CONTEXT_CHARS // 5
+"""Other matches that the context can reach over: none is shorter than a@b.c."""
 
 CHUNK = 256
 """Matches that are placed in one go; long texts take several."""
@@ -97,6 +100,31 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _ends(text: Column) -> Column:
+    """The text without what is too far from both its ends to be context."""
+    both = F.concat(F.left(text, F.lit(CONTEXT_CHARS)), F.right(text, F.lit(CONTEXT_CHARS)))
+    return F.when(F.length(text) > 2 * CONTEXT_CHARS, both).otherwise(text)
+
+
+def _in_context(values: Column, parts: Column) -> Column:
+    """Every match with gap and size (code points before it and in it) and context, from the parts of text between matches."""
+
+    def joined(parts: Column, ends: Column, runs: Column) -> Column:
+        def match(value: Column, i: Column) -> Column:
+            earlier = F.slice(runs, F.greatest(i - NEAR_MATCHES, F.lit(0)) + 1, F.least(i, F.lit(NEAR_MATCHES)))
+            before = F.right(F.concat(F.array_join(earlier, ""), F.get(ends, i)), F.lit(CONTEXT_CHARS))
+            after = F.left(F.array_join(F.slice(runs, i + 2, F.lit(NEAR_MATCHES + 1)), ""), F.lit(CONTEXT_CHARS))
+            context = F.lower(F.concat_ws("\n", before, after))
+            return F.struct(value.alias("value"), F.length(F.get(parts, i)).alias("gap"), F.length(value).alias("size"), context.alias("context"))
+
+        return F.transform(values, match)
+
+    def runs(ends: Column) -> Column:
+        return F.zip_with(ends, values, lambda end, value: F.concat(end, F.coalesce(_ends(value), F.lit(""))))
+
+    return _bind(parts, lambda p: _bind(F.transform(p, _ends), lambda e: _bind(runs(e), lambda r: joined(p, e, r))))
+
+
 def _starts(lengths: Column) -> Column:
     """Start of every match, from an array of structs gap and size (code points before it and in it)."""
     state = "struct<at:int,starts:array<int>>"
@@ -122,7 +150,7 @@ def _judge(rank: int, kind: Kind) -> Callable[[Column, Column], Column]:
     """Turns a match and its start into a span, or null if it isn't confirmed."""
 
     def span(x: Column, start: Column) -> Column:
-        score = F.lit(kind.score) + F.when(x["before"].rlike(kind.context), 0.4).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(x["context"].rlike(kind.context), 0.4).otherwise(0.0)
         fields = F.struct(start, F.lit(rank), start + x["size"], F.lit(kind.name), F.least(score, F.lit(1.0)))
         return F.when(kind.confirm(x["value"]) & (score >= SURE), fields.cast(SPAN))
 
@@ -146,12 +174,7 @@ def find(docs: DataFrame) -> DataFrame:
         found = found.withColumn(k.name, F.when(text.contains(k.hint), matches).otherwise(none) if k.hint else matches)
     for k in KINDS:
         # what stands between the matches tells where they are
-        pairs = F.zip_with(
-            k.name, F.slice(F.split(text, k.pattern, -1), F.lit(1), F.size(k.name)),
-            lambda value, before: F.struct(value.alias("value"), F.length(before).alias("gap"), F.length(value).alias("size"),
-                                           F.lower(F.right(before, F.lit(CONTEXT_CHARS))).alias("before")),
-        )
-        found = found.withColumn(k.name, F.when(F.size(k.name) > 0, pairs))
+        found = found.withColumn(k.name, F.when(F.size(k.name) > 0, _in_context(F.col(k.name), F.split(text, k.pattern, -1))))
     for rank, k in enumerate(KINDS):
         spans = F.filter(F.zip_with(k.name, _starts(F.col(k.name)), _judge(rank, k)), lambda s: s.isNotNull())
         found = found.withColumn(k.name, F.when(F.col(k.name).isNotNull(), spans).otherwise(F.array().cast(f"array<{SPAN}>")))
