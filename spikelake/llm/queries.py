@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikelake.llm import bpe, exact_dedup, licenses, line_dedup, main_text, mixing, near_dedup, personal_data, quality_classifier, quality_rules
+from spikelake.llm import bpe, exact_dedup, licenses, line_dedup, main_text, mixing, near_dedup, ngram_model, personal_data, quality_classifier, quality_rules
 from spikelake.llm.corpus import read
 
 
@@ -92,3 +92,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.array_distinct("licenses.license")).alias("licenses"),
         F.transform("licenses", lambda m: F.concat_ws(":", m["license"], m["start"], m["end"])).alias("notices"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a model of those that are not held out."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.scores(docs.withColumn("held_out", held_out), model).drop("text")
