@@ -180,6 +180,21 @@ def leadership_ranking(pistol: DataFrame) -> DataFrame:
     ).drop("decided")
 
 
+def leaders(effects: DataFrame, pistol: DataFrame) -> DataFrame:
+    """Rank players per league for the in-game leader role by what they add to their team's rounds.
+
+    Teammates share every result, so a record of wins says little about one of
+    them. `effects` holds round_share, the share of rounds that an average team
+    wins with the player, estimated apart from teammates and opponents. Ranks
+    follow it; equal shares are decided by the pistol-round ranking, which is
+    shown beside it.
+    """
+    record = leadership_ranking(pistol).withColumnRenamed("leadership_rank", "pistol_rank")
+    shown = effects.join(record.select("league_alias", "player_id", "pistol_rounds", "pistol_wins", "pistol_rank"), ["league_alias", "player_id"], "left")
+    order = Window.partitionBy("league_alias").orderBy(F.desc(F.round("round_share", 9)), F.asc_nulls_last("pistol_rank"), "player_id")
+    return shown.withColumn("leadership_rank", F.row_number().over(order).cast("bigint"))
+
+
 def per_game_player_rows(stats: DataFrame, game_starts: DataFrame | None = None) -> DataFrame:
     """One row per league, player and game with both sides summed, plus the game's start time if known."""
     rows = stats.groupBy("league_alias", "player_id", "year", "esports_game_id").agg(*_sums())

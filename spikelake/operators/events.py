@@ -103,8 +103,8 @@ def event_facts(
     Reads the raw rows of the requested folders and years (one path test per
     row, no key extraction: file_path is the game key downstream). Columns:
     file_path, event_pos, name (NULL for a decoding fault), round_num (the
-    metadata round), then the typed fields of damage, configuration and
-    round-end payloads (NULL for other types) and `damage_fault`, the status a
+    metadata round), then the typed fields of damage, configuration, round-end,
+    ability and plant payloads (NULL for other types) and `damage_fault`, the status a
     damage event with a missing field causes.
     """
     fields = raw.filter(game_file_filter(F.col("file_path"), leagues, years)).select(
@@ -121,6 +121,7 @@ def event_facts(
     is_damage = F.col("name") == "damageEvent"
     is_config = F.col("name") == "configuration"
     is_round_end = F.col("name") == "roundEnded"
+    is_action = F.col("name").isin("abilityUsed", "spikePlanted")
     typed = kept.select(
         "file_path",
         "event_pos",
@@ -130,6 +131,7 @@ def event_facts(
         F.when(is_damage, F.json_object_keys("payload")).alias("_dmg_keys"),
         F.when(is_config, F.from_json("payload", schemas.CONFIGURATION_PAYLOAD)).alias("_cfg"),
         F.when(is_round_end, F.from_json("payload", schemas.ROUND_ENDED_PAYLOAD)).alias("_end"),
+        F.when(is_action, F.from_json("payload", schemas.ACTION_PAYLOAD)).alias("_act"),
     )
     round_num = F.col("_meta.currentGamePhase.roundNumber")
     dmg_keys = F.col("_dmg_keys")
@@ -167,6 +169,8 @@ def event_facts(
         F.col("_cfg.selectedMap.displayName").alias("map_name"),
         F.col("_end.roundNumber").alias("ended_round"),
         F.col("_end.winningTeam.value").alias("winning_team"),
+        F.col("_dmg.location").alias("hit_location"),
+        F.coalesce("_act.playerId.value", "_act.planterId.value").alias("actor_num"),
     )
 
 

@@ -381,6 +381,11 @@ class GameBuild:
         """The game statistics rows: one per accepted game, team, side and player."""
         return self.accepted_summary.select(*GAME_STATS_COLUMNS)
 
+    @cached_property
+    def stats_with_maps(self) -> DataFrame:
+        """The statistics rows with the map that each game was played on, as they are stored."""
+        return self.accepted_summary.join(ev.game_maps(self.configs), "file_path", "left").select(*GAME_STATS_COLUMNS, "map_name")
+
     @cached_property
     def game_starts(self) -> DataFrame:
         """Earliest event wall time (ISO text, UTC) of each mapped game file."""

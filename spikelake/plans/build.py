@@ -21,7 +21,7 @@ from spikelake.operators.games import STOPPING, GameBuild
 from spikelake.operators.master import player_region_blocks
 from spikelake.plans.staging import new_run_folder, remove_folder, stage
 from spikelake.sources import stored
-from spikelake.sources.schemas import GAME_AUDIT_COLUMNS, GAME_STATS_COLUMNS
+from spikelake.sources.schemas import GAME_AUDIT_COLUMNS
 from spikelake.sources.tables import Lake
 
 log = logging.getLogger(__name__)
@@ -113,8 +113,7 @@ def build_game_stats(
         partitions = [(a, y) for a in build.leagues for y in build.years]
         stats_table = f"{table_root}/{GAME_STATS_TABLE}"
         audit_table = f"{table_root}/{GAME_AUDIT_TABLE}"
-        written = stored.write_game_stats(build.stats, stats_table, partitions, fmt)
-        stored.write_game_audit(build.audit, audit_table, partitions, fmt)
+        written = stored.replace_build(build.stats_with_maps, build.audit, stats_table, audit_table, partitions, fmt)
         return BuildOutcome(stats_table, audit_table, written, counts)
     finally:
         remove_folder(spark, work)
@@ -133,38 +132,41 @@ def merge_game_stats(
     new_stats: DataFrame,
     new_audit: DataFrame,
     fmt: str = "parquet",
+    drop_renamed: bool = False,
 ) -> DataFrame:
     """Merge a new build into the stored table game by game and return the table after the merge.
 
     Every game (league_alias, year, esports_game_id) with a row in the new
-    audit gets exactly the new build's rows (none unless its status is ok), and
-    so does a game whose file the new audit gives to another game; all other rows stay as they are, duplicates included. Only the partitions
-    holding such games are rewritten, through staging, so a failure leaves the
-    table unchanged; merging the same build twice equals merging it once. The
-    audit table next to it receives the new audit rows the same way.
+    audit gets exactly the new build's rows (none unless its status is ok); all
+    other rows stay as they are, duplicates included. With `drop_renamed`, a
+    stored game also goes if the new audit gives its file to another game, as
+    happens when a mapping record is corrected. Only the partitions holding such
+    games are rewritten, statistics and audit together, so a failure leaves both
+    unchanged; merging the same build twice equals merging it once.
     """
     key = ["league_alias", "year", "esports_game_id"]
+    stats_table, audit_table = f"{table_root}/{GAME_STATS_TABLE}", f"{table_root}/{GAME_AUDIT_TABLE}"
+    stored.recover(spark, stats_table)
     work = new_run_folder(spark, "merge")
     try:
         audit = stage(new_audit.select(*GAME_AUDIT_COLUMNS), f"{work}/audit")
         games = audit.filter(F.col("esports_game_id").isNotNull()).select(*key).distinct()
         ok_games = audit.filter(F.col("status") == "ok").select(*key).distinct()
         parts = [tuple(r) for r in audit.select("league_alias", "year").distinct().collect()]
-        stats_table = f"{table_root}/{GAME_STATS_TABLE}"
-        audit_table = f"{table_root}/{GAME_AUDIT_TABLE}"
         if parts:
             part_filter = F.lit(False)
             for alias, year in parts:
                 part_filter = part_filter | ((F.col("league_alias") == alias) & (F.col("year") == year))
             old_audit = stored.read_game_audit(spark, audit_table, fmt).filter(part_filter)
             files = audit.select("league_alias", "year", "platform_game_id")
-            renamed = old_audit.join(files, files.columns, "left_semi").filter(F.col("esports_game_id").isNotNull())
-            old = stored.read_game_stats(spark, stats_table, fmt).filter(part_filter)
-            kept = old.join(games.unionByName(renamed.select(*key)), key, "left_anti")
-            added = new_stats.select(*GAME_STATS_COLUMNS).join(ok_games, key, "left_semi")
-            stored.write_game_stats(kept.unionByName(added), stats_table, parts, fmt)
+            replaced = games
+            if drop_renamed:
+                renamed = old_audit.join(files, files.columns, "left_semi").filter(F.col("esports_game_id").isNotNull())
+                replaced = games.unionByName(renamed.select(*key))
+            kept = stored.read_stored_game_stats(spark, stats_table, fmt).filter(part_filter).join(replaced, key, "left_anti")
+            added = stored.with_map_column(new_stats).join(ok_games, key, "left_semi")
             kept_audit = old_audit.join(files, files.columns, "left_anti")
-            stored.write_game_audit(kept_audit.unionByName(audit), audit_table, parts, fmt)
+            stored.replace_build(kept.unionByName(added), kept_audit.unionByName(audit), stats_table, audit_table, parts, fmt)
     finally:
         remove_folder(spark, work)
     return stored.read_game_stats(spark, stats_table, fmt)
@@ -180,8 +182,10 @@ def compact_table(
 
     A partition already at or below its needed file count is left untouched,
     so compacting twice changes nothing. Rows are copied unchanged; readers
-    see a partition's old or new files, never a mix.
+    never see a mix of a partition's old and new files, though a reader that
+    lists the table in the middle of the swap can miss the partition.
     """
+    stored.recover(spark, table)
     needed: dict[tuple, int] = {}
     for rel in stored.list_partitions(spark, table):
         files = stored.data_files(spark, f"{table}/{rel}")
@@ -199,7 +203,7 @@ def compact_table(
         for col, val in zip(columns, values):
             cond = cond & (F.col(col).cast("string") == F.lit(val))
         part_filter = part_filter | cond
-    rows = spark.read.format(fmt).load(table).filter(part_filter)
+    rows = stored.read_stored_game_stats(spark, table, fmt).filter(part_filter)
     return stored.replace_partitions(rows, table, list(needed), columns, fmt, files_per_partition=needed)
 
 

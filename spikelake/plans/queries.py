@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spikelake import LEAGUES
 from spikelake.functions.events import game_file_keys
-from spikelake.operators import analytics, lake as lake_ops, mappings, master, scouting
+from spikelake.operators import analytics, effects, lake as lake_ops, mappings, master, rounds, scouting
 from spikelake.operators import events as ev
 from spikelake.operators.games import FILE_KEY, GameBuild
 from spikelake.plans import build as jobs
@@ -279,6 +279,12 @@ def player_stats_by_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def player_stats_by_map(spark: SparkSession, root: str, league: str = "game-changers", player_ids=None, maps=None) -> DataFrame:
+    """Statistics per game and map, as stored, of a league's players."""
+    table = f"{_stored_build(spark, root)}/{jobs.GAME_STATS_TABLE}"
+    return scouting.player_stats_by_map(stored.read_stored_game_stats(spark, table), league, player_ids, maps)
+
+
 def player_regions(spark: SparkSession, root: str) -> DataFrame:
     return scouting.player_regions(_requested_ids(spark, root), _region_lookup(spark, root))
 
@@ -304,7 +310,10 @@ def map_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pistol_round_stats(spark: SparkSession, root: str) -> DataFrame:
-    b = _staged(spark, root)
+    return _pistol_rounds(_staged(spark, root))
+
+
+def _pistol_rounds(b: GameBuild) -> DataFrame:
     accepted = b.audit_full.filter(F.col("status") == "ok").select("file_path", *FILE_KEY, "esports_game_id")
     accepted = accepted.join(b.mapped_files.select("file_path", "team_mapping"), "file_path")
     rosters = b.rosters_by_number.select("file_path", "round_num", "team_id", "team_mode", "player_id")
@@ -324,7 +333,9 @@ def side_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leadership_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.leadership_ranking(pistol_round_stats(spark, root))
+    b = _staged(spark, root)
+    own = effects.round_effects(rounds.line_up_results(rounds.played_rounds(b)))
+    return analytics.leaders(own, _pistol_rounds(b))
 
 
 def stat_trend_annotation(spark: SparkSession, root: str) -> DataFrame:
@@ -344,3 +355,26 @@ def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
 def compose_team(spark: SparkSession, root: str) -> DataFrame:
     report = scouting.scouting_report(_stored_stats(spark, root), _region_lookup(spark, root), None, SHORTLIST, SEED)
     return analytics.compose_team(report)
+
+
+# ------------------------------------------------------------------ rounds
+
+
+def role_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """What each player did on either side, to justify the role they are given."""
+    return rounds.role_metrics(_staged(spark, root))
+
+
+def duel_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Players of each league rated by their duels and the strength of their opponents."""
+    return effects.duel_ratings(rounds.duels(_staged(spark, root)))
+
+
+def round_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's own effect on winning rounds."""
+    return effects.round_effects(rounds.line_up_results(rounds.played_rounds(_staged(spark, root))))
+
+
+def kill_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Kills and deaths by how much they changed the chance to win the round."""
+    return rounds.kill_impact(_staged(spark, root))

@@ -103,6 +103,9 @@ GAME_STATS = T.StructType(
 )
 GAME_STATS_COLUMNS = [f.name for f in GAME_STATS.fields]
 
+# The stored table also has the game's map; it is NULL in partitions written before maps were stored.
+STORED_GAME_STATS = T.StructType([*GAME_STATS.fields, T.StructField("map_name", T.StringType())])
+
 GAME_AUDIT = T.StructType(
     [
         T.StructField("league_alias", T.StringType()),
@@ -124,7 +127,8 @@ PLAYER_REGION = T.StructType([T.StructField("league_region", T.StringType()), T.
 EVENT_FIELDS = "map<string,string>"
 EVENT_METADATA = "struct<sequenceNumber:bigint,wallTime:string,currentGamePhase:struct<roundNumber:bigint>>"
 DAMAGE_PAYLOAD = (
-    "struct<causerId:struct<value:bigint>,victimId:struct<value:bigint>,damageDealt:double,killEvent:boolean>"
+    "struct<causerId:struct<value:bigint>,victimId:struct<value:bigint>,damageDealt:double,killEvent:boolean,"
+    "location:string>"
 )
 CONFIGURATION_PAYLOAD = (
     "struct<spikeMode:struct<currentRound:bigint,attackingTeam:struct<value:bigint>>,"
@@ -132,6 +136,7 @@ CONFIGURATION_PAYLOAD = (
     "selectedMap:struct<displayName:string>>"
 )
 ROUND_ENDED_PAYLOAD = "struct<roundNumber:bigint,winningTeam:struct<value:bigint>>"
+ACTION_PAYLOAD = "struct<playerId:struct<value:bigint>,planterId:struct<value:bigint>>"
 
 # Raw master and mapping records as they appear in the feed's JSON arrays. Ids
 # are read as text, which accepts quoted and bare numbers alike.

@@ -89,7 +89,7 @@ class IncrementalBuild:
             events = events.select(*schemas.GAME_EVENTS.fieldNames())
             build = jobs.staged_build(self.spark, events, self.read_mappings(), self.read_lake_files(), work, *self.scope)
             audit = build.audit_full.join(files, "file_path", "left_semi").select(*schemas.GAME_AUDIT_COLUMNS)
-            jobs.merge_game_stats(self.spark, self.table_root, build.stats, audit)
+            jobs.merge_game_stats(self.spark, self.table_root, build.stats_with_maps, audit, drop_renamed=True)
         finally:
             remove_folder(self.spark, work)
 
