@@ -5,10 +5,10 @@ Layout of a lake root (files may be gzipped, as the feed publishes them)::
     {root}/{league_alias}/esports-data/{leagues,tournaments,teams,players,mapping_data}.json[.gz]
     {root}/{league_alias}/games/{year}/{platform_game_id}.json[.gz]
 
-Each file is one JSON array. A file is read whole (gzipped or not), parsed with an
-explicit schema and exploded with its positions, so file order survives as
-`event_pos` / `record_pos`. Game
-file names contain colons (`val:<uuid>.json`), which Hadoop's checksummed
+Each file is one JSON array. Game files are unpacked and walked element by
+element, so neither the unpacked text nor the array is ever held whole; master
+files are parsed with an explicit schema. File order survives as `event_pos` /
+`record_pos`. Game file names contain colons (`val:<uuid>.json`), which Hadoop's checksummed
 local file system rejects, so local roots are read through the raw local file
 system and folders are listed with a glob filter instead of a glob path.
 """
@@ -16,11 +16,15 @@ system and folders are listed with a glob filter instead of a glob path.
 from __future__ import annotations
 
 import gzip
+import io
+import json
+import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import TextIO
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,9 +33,12 @@ from spikelake.sources import schemas
 _JSON_FILES = "*.json*"
 
 PART_RECORDS = 1 << 32
-MAX_PARTS = 1 << 20
-"""Positions in numbered parts of a file (name-01.json, ...) are negative, so that they sort in
-file order: before the unnumbered file, whose records count from 0."""
+"""Records of a league's second file of a kind, by path, count from here, those of the third from twice this."""
+
+EVENT_ROWS = 5000
+"""Events passed on at a time."""
+
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 def _relative(path_col: F.Column, root: str) -> F.Column:
@@ -62,6 +69,90 @@ def _unpacked(paths: pd.Series, contents: pd.Series) -> pd.Series:
     return pd.Series([text(p, c) for p, c in zip(paths, contents, strict=True)], dtype=object)
 
 
+def array_elements(stream: TextIO, chunk: int = 1 << 18) -> Iterator[str | None]:
+    """The text of each element of the JSON array in a stream, ended by None if it isn't one whole array.
+
+    That covers text before or after the array, any other JSON value, and a
+    stream that ends early or can't be read to its end.
+    """
+    decode = json.JSONDecoder().raw_decode
+    text, at = "", 0
+
+    def fill(size: int) -> bool:
+        nonlocal text, at
+        data = stream.read(size)
+        text, at = text[at:] + data, 0
+        return bool(data)
+
+    def following() -> str:
+        """The next character that is not white space, or nothing at the end."""
+        nonlocal at
+        while True:
+            at = _SPACE.match(text, at).end()
+            if at < len(text) or not fill(chunk):
+                return text[at : at + 1]
+
+    def element() -> str | None:
+        nonlocal at
+        size = chunk
+        while True:
+            try:
+                end = decode(text, at)[1]
+            except (ValueError, RecursionError):
+                end = None
+            # A value that reaches the end of what was read may go on.
+            if end is None or end == len(text):
+                if fill(size):
+                    size *= 2
+                    continue
+                if end is None:
+                    return None
+                end = len(text)
+            found, at = text[at:end], end
+            return found
+
+    try:
+        mark = following()
+        if mark == "[":
+            at += 1
+            mark = following()
+            while mark != "]":
+                found = element()
+                if found is None:
+                    break
+                yield found
+                mark = following()
+                if mark == ",":
+                    at += 1
+                    following()
+                    mark = ""
+                elif mark != "]":
+                    break
+            if mark == "]":
+                at += 1
+                if not following():
+                    return
+    except (EOFError, OSError, zlib.error):
+        pass
+    yield None
+
+
+def _events(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The elements of each file in order; a file that isn't one whole array ends with an empty text."""
+    columns = ["file_path", "event_pos", "event_json", "landed_us"]
+    rows = []
+    for part in files:
+        for path, content, landed in zip(part["file_path"], part["content"], part["landed_us"], strict=True):
+            raw = io.BytesIO(content)
+            stream = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, "utf-8", "replace", newline="")
+            for position, event in enumerate(array_elements(stream)):
+                rows.append((path, position, event or "", landed))
+                if len(rows) == EVENT_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    yield pd.DataFrame(rows, columns=columns)
+
+
 def _read_texts(spark: SparkSession, folders: list[str]) -> DataFrame:
     existing = [f for f in folders if _exists(spark, f)]
     if not existing:
@@ -95,53 +186,46 @@ def read_game_files(
 ) -> DataFrame:
     """One row per event of each game file: file_path, event_pos, event_json, landed_at.
 
-    A file that is not a valid JSON array (e.g. truncated) gives one row
-    holding its whole text, so the build reports the game as malformed
-    instead of silently losing it; an empty array gives no rows. Without
-    `leagues` or `years`, every league or year folder of the lake is read.
+    A file that is not one whole JSON array, or that can't be unpacked to its
+    end, gives an empty event_json after the events that could be read, so the
+    build reports the game as malformed instead of silently losing it; an empty
+    array gives no rows. Without `leagues` or `years`, every league or year
+    folder of the lake is read.
     """
     root = root.rstrip("/")
     leagues = _subfolders(spark, root) if leagues is None else list(leagues)
     games = {a: _subfolders(spark, f"{root}/{a}/games") if years is None else list(years) for a in leagues}
-    folders = [f"{root}/{a}/games/{y}" for a, found in games.items() for y in found]
-    texts = _read_texts(spark, folders)
-    parsed = texts.select(
-        _relative(F.col("file_path"), root).alias("file_path"),
-        "landed_at",
-        "value",
-        F.from_json("value", "array<string>").alias("_events"),
-    )
-    good = parsed.filter(F.col("_events").isNotNull()).select(
-        "file_path", F.posexplode("_events").alias("event_pos", "event_json"), "landed_at"
-    )
-    bad = parsed.filter(F.col("_events").isNull()).select(
-        "file_path", F.lit(0).cast("bigint").alias("event_pos"), F.col("value").alias("event_json"), "landed_at"
-    )
-    return good.select(
-        "file_path", F.col("event_pos").cast("bigint"), "event_json", "landed_at"
-    ).unionByName(bad)
+    folders = [f for a, found in games.items() for y in found if _exists(spark, f := f"{root}/{a}/games/{y}")]
+    if not folders:
+        return spark.createDataFrame([], schemas.GAME_EVENTS)
+    files = _reader(spark).format("binaryFile").load(folders)
+    contents = files.select(_relative(F.col("path"), root).alias("file_path"), "content", F.unix_micros("modificationTime").alias("landed_us"))
+    events = contents.mapInPandas(_events, "file_path string, event_pos long, event_json string, landed_us long")
+    return events.select("file_path", "event_pos", "event_json", F.timestamp_micros("landed_us").alias("landed_at"))
 
 
-def _master_texts(spark: SparkSession, root: str, leagues: Iterable[str] | None, name: str) -> DataFrame:
+def _master_texts(spark: SparkSession, root: str, leagues: Iterable[str] | None, pattern: str) -> DataFrame:
+    """The texts of the master files whose names match, numbered by path within each league."""
     leagues = _subfolders(spark, root) if leagues is None else list(leagues)
     folders = [f"{root.rstrip('/')}/{a}/esports-data" for a in leagues]
-    texts = _read_texts(spark, folders)
     rel = _relative(F.col("file_path"), root)
-    part = F.regexp_extract(rel, r"-([0-9]+)\.json", 1).try_cast("bigint")
-    return texts.filter(rel.rlike(f"/esports-data/{name}(-[0-9]+)?\\.json(\\.gz)?$")).select(
-        F.split(rel, "/")[0].alias("league_alias"), "value", F.coalesce(part - MAX_PARTS, F.lit(0)).alias("part")
-    )
+    texts = _read_texts(spark, folders).select(F.split(rel, "/")[0].alias("league_alias"), rel.alias("file_path"), "value")
+    texts = texts.filter(F.col("file_path").rlike(f"/esports-data/{pattern}\\.json(\\.gz)?$"))
+    # Only paths are ranked; the few files of a league are then joined to their numbers.
+    by_path = Window.partitionBy("league_alias").orderBy("file_path")
+    parts = texts.select("league_alias", "file_path").withColumn("part", F.row_number().over(by_path) - 1)
+    return texts.join(parts, ["league_alias", "file_path"])
 
 
-def _records(spark: SparkSession, root: str, leagues, name: str, schema: str) -> DataFrame:
-    return _master_texts(spark, root, leagues, name).select(
+def _records(spark: SparkSession, root: str, leagues, pattern: str, schema: str) -> DataFrame:
+    return _master_texts(spark, root, leagues, pattern).select(
         "league_alias", "part", F.posexplode(F.from_json("value", f"array<{schema}>")).alias("record_pos", "r")
-    ).select("league_alias", (F.col("record_pos") + F.col("part") * PART_RECORDS).alias("record_pos"), "r.*")
+    ).select("league_alias", (F.col("record_pos") + F.col("part") * F.lit(PART_RECORDS)).alias("record_pos"), "r.*")
 
 
 def read_game_mappings(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:
     """mapping_data records in the game_mappings shape; map entries keep the file's key order."""
-    raw = _records(spark, root, leagues, "mapping_data", schemas.RAW_MAPPING)
+    raw = _records(spark, root, leagues, "mapping_data[^/]*", schemas.RAW_MAPPING)
     return raw.select(
         F.col("platformGameId").alias("platform_game_id"),
         "league_alias",
@@ -156,12 +240,12 @@ def read_game_mappings(spark: SparkSession, root: str, leagues: Iterable[str] |
 
 
 def read_leagues(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:
-    raw = _records(spark, root, leagues, "leagues", schemas.RAW_LEAGUE)
+    raw = _records(spark, root, leagues, "leagues(-[0-9]+)?", schemas.RAW_LEAGUE)
     return raw.select(F.col("league_id").cast("bigint"), "league_alias", "name", "region")
 
 
 def read_tournaments(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:
-    raw = _records(spark, root, leagues, "tournaments", schemas.RAW_TOURNAMENT)
+    raw = _records(spark, root, leagues, "tournaments(-[0-9]+)?", schemas.RAW_TOURNAMENT)
     return raw.select(
         F.col("id").cast("bigint").alias("tournament_id"),
         "league_alias",
@@ -173,7 +257,7 @@ def read_tournaments(spark: SparkSession, root: str, leagues: Iterable[str] | No
 
 
 def read_teams(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:
-    raw = _records(spark, root, leagues, "teams", schemas.RAW_TEAM)
+    raw = _records(spark, root, leagues, "teams(-[0-9]+)?", schemas.RAW_TEAM)
     return raw.select(
         F.col("id").cast("bigint").alias("team_id"),
         "league_alias",
@@ -185,7 +269,7 @@ def read_teams(spark: SparkSession, root: str, leagues: Iterable[str] | None = N
 
 
 def read_players(spark: SparkSession, root: str, leagues: Iterable[str] | None = None) -> DataFrame:
-    raw = _records(spark, root, leagues, "players", schemas.RAW_PLAYER)
+    raw = _records(spark, root, leagues, "players(-[0-9]+)?", schemas.RAW_PLAYER)
     return raw.select(
         F.col("id").cast("bigint").alias("player_id"),
         "league_alias",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 import json
 import os
 import tempfile
@@ -97,6 +98,53 @@ def test_lake_listing_names_every_json_file_with_its_size(spark, lake_root):
     assert g1.size_bytes == os.path.getsize(os.path.join(lake_root, "vct-challengers/games/2024/val:g1.json"))
 
 
+@pytest.mark.parametrize("chunk", [1, 7, 1000])
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('[{"a": "]"}, {"b": [1, {}]}\n,3]', ['{"a": "]"}', '{"b": [1, {}]}', "3"]),
+        (' \n[ ]\t', []),
+        ("[12345]", ["12345"]),
+        ('[{"a": 1}] junk', ['{"a": 1}', None]),
+        ('[{"a": 1}][]', ['{"a": 1}', None]),
+        ('{"a": 1}', [None]),
+        ('[{"a": 1}, {"b": ', ['{"a": 1}', None]),
+        ('[{"a": 1}', ['{"a": 1}', None]),
+        ('[{"a": 1},]', ['{"a": 1}', None]),
+        ('[{"a": 1} {"b": 2}]', ['{"a": 1}', None]),
+        ("", [None]),
+    ],
+)
+def test_arrays_are_read_element_by_element_to_their_end(text, expected, chunk):
+    assert list(lake_json.array_elements(io.StringIO(text), chunk)) == expected
+
+
+def test_faulty_files_end_with_an_empty_event(spark):
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    event = '{"metadata": {}, "roundStarted": {}}'
+    _write(root, "vct-challengers/games/2024/val:junk.json", f"[{event}] junk")
+    _write(root, "vct-challengers/games/2024/val:object.json", event)
+    _write(root, "vct-challengers/games/2024/val:empty.json", "[]")
+    packed = gzip.compress(f"[{event}]".encode())
+    with open(f"{root}/vct-challengers/games/2024/val:cut.json.gz", "wb") as f:
+        f.write(packed[:-6])  # the text is whole, its checksum is not
+    rows = sorted((r.file_path.rsplit(":")[1], r.event_pos, r.event_json) for r in lake_json.read_game_files(spark, root).collect())
+    faults = [(name, pos) for name, pos, text in rows if not text]
+    assert [name for name, _ in faults] == ["cut.json.gz", "junk.json", "object.json"]
+    assert ("junk.json", 0, event) in rows and "empty.json" not in {r[0] for r in rows}
+    files = lake_json.read_game_files(spark, root)
+    assert files._jdf.queryExecution().executedPlan().toString().count("Scan binaryFile") == 1
+
+
+def test_mapping_files_are_ordered_by_path(spark):
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    for name in ("mapping_data", "mapping_data_2", "mapping_data-10", "mapping_data-2"):
+        _write(root, f"vct-challengers/esports-data/{name}.json", json.dumps([{"platformGameId": f"{name} {i}"} for i in range(2)]))
+    rows = sorted(lake_json.read_game_mappings(spark, root).collect(), key=lambda r: r.record_pos)
+    expected = [f"{name} {i}" for name in ("mapping_data-10", "mapping_data-2", "mapping_data", "mapping_data_2") for i in range(2)]
+    assert [r.platform_game_id for r in rows] == expected
+
+
 def _write_lake_from_tables(root: str, source: str) -> None:
     """Write the sample tables back out as a raw lake: one JSON array per game and master file."""
     import pyarrow.parquet as pq
