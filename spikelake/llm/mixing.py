@@ -29,6 +29,9 @@ MAX_REPEATS = 3
 SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 """A word with the white space after it, the first one also with what stands before it."""
 
+ORDER = ["doc_id", "text_hash"]
+"""Documents of a source are packed in an order that only they decide, so that the mix doesn't depend on how files are read."""
+
 BUCKET_ROWS = 256
 ROUNDS = 10
 
@@ -85,7 +88,7 @@ def placed(rows: DataFrame) -> DataFrame:
     so that no task needs all rows of a large source.
     """
     buckets = max(1, -(-rows.count() // BUCKET_ROWS))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*ORDER), F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     sums = sums.withColumn("wide", F.floor(F.col("bucket") / BUCKET_ROWS))
     wide = sums.groupBy("source", "wide").agg(F.sum("words").alias("words"))
@@ -93,7 +96,7 @@ def placed(rows: DataFrame) -> DataFrame:
     sums = sums.withColumn("bucket_start", _before(["bucket"], "words", "source", "wide"))
     sums = sums.join(wide, F.col("source").eqNullSafe(F.col("s")) & (F.col("wide") == F.col("w")))
     sums = sums.select("s", F.col("bucket").alias("b"), (F.col("wide_start") + F.col("bucket_start")).alias("bucket_start"))
-    rows = rows.withColumn("start", _before(["row"], "size", "source", "bucket"))
+    rows = rows.withColumn("start", _before(ORDER, "size", "source", "bucket"))
     rows = rows.join(sums, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
     return rows.withColumn("start", F.col("start") + F.col("bucket_start")).drop("s", "b", "bucket", "bucket_start")
 
@@ -105,11 +108,12 @@ def mix(docs: DataFrame, *carry: str) -> DataFrame:
     slot the block fills: slot (its place in the mix), first (word, from 0) and
     n_words. `carry` names further columns to keep, in a struct named doc.
     Documents without a word give no piece, and a null source is a source like
-    any other. Repeated rows count as documents of their own.
+    any other. Repeated rows count as documents of their own. The same documents
+    give the same mix, however they are partitioned and ordered.
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)).cast("long")
     kept = [F.struct(*carry).alias("doc")] if carry else []
-    rows = written(docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row"), *kept), "sizes")
+    rows = written(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(text_of("text")).alias("text_hash"), *kept), "sizes")
     sources = written(targets(rows).withColumnRenamed("source", "source_name"), "sources")
     laid = placed(rows).join(sources, F.col("source").eqNullSafe(F.col("source_name"))).drop("source_name")
     end = F.col("start") + F.col("size")
