@@ -104,7 +104,7 @@ def event_facts(
     row, no key extraction: file_path is the game key downstream). Columns:
     file_path, event_pos, name (NULL for a decoding fault), round_num (the
     metadata round), then the typed fields of damage, configuration, round-end,
-    ability and plant payloads (NULL for other types) and `damage_fault`, the status a
+    game-end, ability and plant payloads (NULL for other types) and `damage_fault`, the status a
     damage event with a missing field causes.
     """
     fields = raw.filter(game_file_filter(F.col("file_path"), leagues, years)).select(
@@ -120,7 +120,7 @@ def event_facts(
     kept = named.filter(F.col("name").isNull() | ~F.col("name").isin(*NOISE_EVENTS))
     is_damage = F.col("name") == "damageEvent"
     is_config = F.col("name") == "configuration"
-    is_round_end = F.col("name") == "roundEnded"
+    is_end = F.col("name").isin("roundEnded", "gameDecided")
     is_action = F.col("name").isin("abilityUsed", "spikePlanted")
     typed = kept.select(
         "file_path",
@@ -130,7 +130,7 @@ def event_facts(
         F.when(is_damage, F.from_json("payload", schemas.DAMAGE_PAYLOAD)).alias("_dmg"),
         F.when(is_damage, F.json_object_keys("payload")).alias("_dmg_keys"),
         F.when(is_config, F.from_json("payload", schemas.CONFIGURATION_PAYLOAD)).alias("_cfg"),
-        F.when(is_round_end, F.from_json("payload", schemas.ROUND_ENDED_PAYLOAD)).alias("_end"),
+        F.when(is_end, F.from_json("payload", schemas.ROUND_ENDED_PAYLOAD)).alias("_end"),
         F.when(is_action, F.from_json("payload", schemas.ACTION_PAYLOAD)).alias("_act"),
     )
     round_num = F.col("_meta.currentGamePhase.roundNumber")
@@ -157,6 +157,7 @@ def event_facts(
         "name",
         round_num.alias("round_num"),
         F.col("_meta.wallTime").alias("wall_time"),
+        F.col("_meta.gameTime").alias("game_time"),
         F.col("_dmg.causerId.value").alias("causer_num"),
         F.col("_dmg.victimId.value").alias("victim_num"),
         round_half_even(F.col("_dmg.damageDealt")).alias("damage"),

@@ -326,11 +326,15 @@ class GameBuild:
         g = self.games.select(
             *FILE_KEY, "file_path", "esports_game_id", "tournament_id", F.col("reason").alias("mapping_status")
         )
+        # Games without a file share the key NULL and have nothing to join.
+        missing = g.filter(F.col("file_path").isNull())
         a = (
-            g.join(self.decode_faults, "file_path", "left")
+            g.filter(F.col("file_path").isNotNull())
+            .join(self.decode_faults, "file_path", "left")
             .join(self.event_faults, "file_path", "left")
             .join(self.file_counts, "file_path", "left")
             .join(self.summary_counts, "file_path", "left")
+            .unionByName(missing, allowMissingColumns=True)
         )
         summary_rows = F.coalesce(F.col("summary_rows"), F.lit(0))
         status = F.coalesce(
@@ -407,7 +411,9 @@ class GameBuild:
         files = self.healthy_files.join(
             self.mapped_files.select("file_path", "participant_mapping"), "file_path", "inner"
         )
-        return self.hits.join(files, "file_path", "inner").select(
+        # Joined by round, so that the hits of one very long file are spread over its rounds.
+        rounds = self.hits.select("file_path", "round_num").distinct().join(files, "file_path", "inner")
+        return self.hits.join(rounds, ["file_path", "round_num"], "inner").select(
             *FILE_KEY,
             "esports_game_id",
             "tournament_id",

@@ -7,7 +7,7 @@ one very long file spreads over as many tasks as it has rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikelake.operators.games import GameBuild
@@ -102,6 +102,78 @@ def role_metrics(build: GameBuild) -> DataFrame:
     return by_side.unionByName(seen).groupBy("league_alias", "player_id", "team_mode").agg(*(F.sum(c).alias(c) for c in zero))
 
 
+def tournament_standings(build: GameBuild) -> DataFrame:
+    """Games and rounds that each team won and lost in each tournament, and its place.
+
+    The first end event of a game or round names its winner; one without a
+    winner that the game maps counts for nobody. Teams are ranked by games won,
+    then by rounds won less rounds lost; equal teams share a place.
+    """
+    first = F.min_by(F.struct("winning_team"), F.col("event_pos"))["winning_team"].alias("winning_team")
+    ends = build.facts.select("file_path", "round_num", "event_pos", "name", "winning_team")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    games = ends.filter(F.col("name") == "gameDecided").groupBy("file_path").agg(first)
+    rounds = ends.filter((F.col("name") == "roundEnded") & F.col("round_num").isNotNull()).groupBy(*ROUND).agg(first).drop("round_num")
+    won = games.select("*", one.alias("games"), none.alias("rounds")).unionByName(rounds.select("*", none.alias("games"), one.alias("rounds")))
+    won = won.groupBy("file_path", "winning_team").agg(F.sum("games").alias("games"), F.sum("rounds").alias("rounds"))
+    accepted = build.audit_full.filter(F.col("status") == "ok").select("file_path", "league_alias", "tournament_id")
+    mapped = won.join(build.mapped_files.select("file_path", "team_mapping"), "file_path")
+    winner = F.try_element_at("team_mapping", F.col("winning_team"))
+    # As many winners as the game has team numbers.
+    winners = mapped.select("file_path", winner.alias("team_id"), "games", "rounds").filter(F.col("team_id").isNotNull()).groupBy("file_path")
+    winners = winners.agg(F.collect_list(F.struct("team_id", "games", "rounds")).alias("winners"))
+    teams = build.rosters_by_number.select("file_path", "team_id").distinct().join(accepted, "file_path").join(winners, "file_path", "left")
+
+    def counted(what: str, own: bool) -> Column:
+        of = F.filter(F.coalesce("winners", F.array()), lambda w: (w["team_id"] == F.col("team_id")) == F.lit(own))
+        return F.sum(F.aggregate(of, none, lambda total, w: total + w[what])).alias(f"{what}_{'won' if own else 'lost'}")
+
+    table = teams.groupBy("league_alias", "tournament_id", "team_id").agg(
+        F.count(F.lit(1)).alias("games"), counted("games", True), counted("games", False), counted("rounds", True), counted("rounds", False)
+    )
+    order = Window.partitionBy("league_alias", "tournament_id").orderBy(F.desc("games_won"), F.desc(F.col("rounds_won") - F.col("rounds_lost")))
+    return table.withColumn("place", F.rank().over(order).cast("long"))
+
+
+def teammate_trades(build: GameBuild, seconds: float = 5) -> DataFrame:
+    """How often each player avenged each teammate's death within so many seconds.
+
+    A death by an opponent is avenged by whoever makes the round's next killing
+    hit on that opponent, if it comes in time.
+    """
+    rounds = played_rounds(build)
+    times = build.facts.filter((F.col("name") == "damageEvent") & F.col("kill_event")).select(*ROUND, "event_pos", "game_time").distinct()
+    kills = killing_hits(build, rounds.select(*ROUND, "participant_mapping")).join(times, [*ROUND, "event_pos"])
+    hit = F.struct("event_pos", "causer_id", "victim_id", "game_time")
+    in_order = kills.groupBy(*ROUND).agg(F.sort_array(F.collect_list(hit)).alias("kills"))
+
+    def with_avenger(death: Column) -> Column:
+        later = F.filter("kills", lambda k: (k["victim_id"] == death["causer_id"]) & (k["event_pos"] > death["event_pos"]))
+        answer = F.get(later, F.lit(0))
+        in_time = answer["game_time"] - death["game_time"] <= 1000 * seconds
+        killer_teams = listed(death["causer_id"], "team_id")
+        return F.struct(death["victim_id"].alias("victim_id"), killer_teams.alias("killer_teams"), F.when(in_time, answer["causer_id"]).alias("avenger_id"))
+
+    played = rounds.join(in_order, [*ROUND], "left").withColumn("deaths", F.transform(F.coalesce("kills", F.array()), with_avenger))
+    pairs = F.flatten(
+        F.transform(
+            "players",
+            lambda p: F.transform(
+                F.filter("players", lambda t: (t["team_id"] == p["team_id"]) & (t["player_id"] != p["player_id"])),
+                lambda t: F.struct(p["player_id"].alias("player_id"), t["player_id"].alias("teammate_id"), p["team_id"].alias("team_id")),
+            ),
+        )
+    )
+    met = played.select("league_alias", "deaths", F.explode(F.array_distinct(pairs)).alias("p")).select("league_alias", "deaths", "p.*")
+    lost = F.filter(
+        "deaths", lambda d: (d["victim_id"] == F.col("teammate_id")) & (F.size(d["killer_teams"]) > 0) & ~F.array_contains(d["killer_teams"], F.col("team_id"))
+    )
+    avenged = F.filter(lost, lambda d: d["avenger_id"] == F.col("player_id"))
+    return met.groupBy("league_alias", "player_id", "teammate_id").agg(
+        F.count(F.lit(1)).alias("rounds"), F.sum(F.size(lost).cast("long")).alias("teammate_deaths"), F.sum(F.size(avenged).cast("long")).alias("trades")
+    )
+
+
 def decided_rounds(rounds: DataFrame) -> DataFrame:
     """Rounds with a known winner whose line-up lists nobody twice."""
     ids = F.col("players.player_id")

@@ -172,6 +172,27 @@ def merge_game_stats(
     return stored.read_game_stats(spark, stats_table, fmt)
 
 
+def remove_games(spark: SparkSession, table_root: str, files: DataFrame, fmt: str = "parquet") -> None:
+    """Remove the games of the given files (league_alias, year, platform_game_id) from statistics and audit."""
+    file_key, game_key = ["league_alias", "year", "platform_game_id"], ["league_alias", "year", "esports_game_id"]
+    stats_table, audit_table = f"{table_root}/{GAME_STATS_TABLE}", f"{table_root}/{GAME_AUDIT_TABLE}"
+    stored.recover(spark, stats_table)
+    work = new_run_folder(spark, "remove")
+    try:
+        gone = stage(stored.read_game_audit(spark, audit_table, fmt).join(files.select(*file_key), file_key, "left_semi"), f"{work}/gone")
+        parts = [tuple(r) for r in gone.select("league_alias", "year").distinct().collect()]
+        if parts:
+            touched = gone.select("league_alias", "year").distinct()
+            audit = stored.read_game_audit(spark, audit_table, fmt).join(touched, ["league_alias", "year"], "left_semi")
+            left = audit.join(gone, file_key, "left_anti")
+            # A game that another file still gives stays.
+            games = gone.join(left, game_key, "left_anti").select(*game_key).filter(F.col("esports_game_id").isNotNull())
+            stats = stored.read_stored_game_stats(spark, stats_table, fmt).join(touched, ["league_alias", "year"], "left_semi")
+            stored.replace_build(stats.join(games, game_key, "left_anti"), left, stats_table, audit_table, parts, fmt)
+    finally:
+        remove_folder(spark, work)
+
+
 def compact_table(
     spark: SparkSession,
     table: str,

@@ -378,3 +378,13 @@ def round_effects(spark: SparkSession, root: str) -> DataFrame:
 def kill_impact(spark: SparkSession, root: str) -> DataFrame:
     """Kills and deaths by how much they changed the chance to win the round."""
     return rounds.kill_impact(_staged(spark, root))
+
+
+def tournament_standings(spark: SparkSession, root: str) -> DataFrame:
+    """The table of every tournament, from who won each game and round."""
+    return rounds.tournament_standings(_staged(spark, root))
+
+
+def teammate_trades(spark: SparkSession, root: str) -> DataFrame:
+    """How often teammates avenge each other within seconds."""
+    return rounds.teammate_trades(_staged(spark, root))

@@ -125,7 +125,7 @@ PLAYER_REGION = T.StructType([T.StructField("league_region", T.StringType()), T.
 # JSON shapes inside one event object. Only the fields the operators read are
 # declared, so the parser skips everything else.
 EVENT_FIELDS = "map<string,string>"
-EVENT_METADATA = "struct<sequenceNumber:bigint,wallTime:string,currentGamePhase:struct<roundNumber:bigint>>"
+EVENT_METADATA = "struct<sequenceNumber:bigint,wallTime:string,gameTime:bigint,currentGamePhase:struct<roundNumber:bigint>>"
 DAMAGE_PAYLOAD = (
     "struct<causerId:struct<value:bigint>,victimId:struct<value:bigint>,damageDealt:double,killEvent:boolean,"
     "location:string>"

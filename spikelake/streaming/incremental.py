@@ -94,7 +94,10 @@ class IncrementalBuild:
             remove_folder(self.spark, work)
 
     def rebuild_remapped(self) -> None:
-        """Rebuilds stored files whose mapping record or listing is new or changed since the last run."""
+        """Rebuilds stored files whose mapping record or listing is new or changed since the last run.
+
+        Games whose mapping record is gone lose their rows.
+        """
         work = new_run_folder(self.spark, "expected-games")
         table = f"{self.table_root}/{EXPECTED_GAMES_TABLE}"
         try:
@@ -105,7 +108,9 @@ class IncrementalBuild:
             if stored.exists(self.spark, self.raw_table):
                 changed = games.filter(F.col("file_path").isNotNull())
                 if stored.exists(self.spark, table):
-                    changed = changed.join(self.spark.read.parquet(table), [*FILE_KEY, "content"], "left_anti")
+                    before = self.spark.read.parquet(table)
+                    changed = changed.join(before, [*FILE_KEY, "content"], "left_anti")
+                    jobs.remove_games(self.spark, self.table_root, before.join(games, [*FILE_KEY], "left_anti"))
                 landed = self.spark.read.parquet(self.raw_table).select("file_path").distinct()
                 self.rebuild(changed.select("file_path").distinct().join(landed, "file_path", "left_semi"))
             # only now: a run that fails before this line finds the same changes again

@@ -57,3 +57,17 @@ def test_mappings_that_arrive_or_change_after_their_games_take_effect(spark):
         run_incremental_build(spark, landing, out, checkpoint, lambda m=mappings: m, lambda: lake.lake_files)
     assert before > 0
     assert diff(spark_rows(read_incremental_stats(spark, out)), expected) == ""
+
+
+def test_games_whose_mapping_is_withdrawn_lose_their_rows(spark):
+    lake = Lake(spark, tables("sf0.001"))
+    run = new_run_folder(spark, "withdrawn-mappings")
+    lake.game_events.write.parquet(f"{run}/landing")
+    withdrawn = read_incremental_stats(spark, f"{run}/tables")  # nothing is stored yet
+    for mappings in (lake.game_mappings, lake.game_mappings.filter("league_alias != 'vct-international'")):
+        before = withdrawn.collect()
+        run_incremental_build(spark, f"{run}/landing", f"{run}/tables", f"{run}/checkpoint", lambda m=mappings: m, lambda: lake.lake_files)
+        withdrawn = read_incremental_stats(spark, f"{run}/tables")
+    left = sorted(map(tuple, withdrawn.collect()))
+    assert left == sorted(tuple(r) for r in before if r.league_alias != "vct-international")
+    assert 0 < len(left) < len(before)
