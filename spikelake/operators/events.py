@@ -175,6 +175,30 @@ def event_facts(
     )
 
 
+def snapshots(raw: DataFrame, leagues: Iterable[str] | None = None, years: Iterable[int] | None = None) -> DataFrame:
+    """Where the players stood at each snapshot event: file_path, round_num, event_pos and positions.
+
+    `positions` holds player_num, x and y of every player whose place the
+    snapshot gives. Rows without the word in their text are not parsed.
+    """
+    named_so = F.col("event_json").contains("snapshot")
+    fields = raw.filter(game_file_filter(F.col("file_path"), leagues, years) & named_so).select(
+        "file_path", "event_pos", _parsed_once("event_json").alias("_fields")
+    )
+    typed = fields.filter(event_name(F.col("_fields")) == "snapshot").select(
+        "file_path",
+        "event_pos",
+        F.from_json(F.try_element_at("_fields", F.lit("metadata")), schemas.EVENT_METADATA).alias("_meta"),
+        F.from_json(F.try_element_at("_fields", F.lit("snapshot")), schemas.SNAPSHOT_PAYLOAD).alias("_seen"),
+    )
+    places = F.transform(
+        "_seen.players",
+        lambda p: F.struct(p["playerId"]["value"].alias("player_num"), p["position"]["x"].alias("x"), p["position"]["y"].alias("y")),
+    )
+    known = F.filter(places, lambda p: p["player_num"].isNotNull() & p["x"].isNotNull() & p["y"].isNotNull())
+    return typed.select("file_path", F.col("_meta.currentGamePhase.roundNumber").alias("round_num"), "event_pos", known.alias("positions"))
+
+
 def lists_a_player(teams) -> F.Column:
     """True when any team of a configuration lists at least one player."""
     return F.coalesce(F.exists(teams, lambda t: F.coalesce(F.size(t["players"]), F.lit(0)) > 0), F.lit(False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikelake.operators.events import game_maps, snapshots
 from spikelake.operators.games import GameBuild
 
 ROUND = ("file_path", "round_num")
@@ -243,3 +244,30 @@ def kill_impact(build: GameBuild) -> DataFrame:
     nothing = listed_players.select("*", *(F.lit(0).cast(t).alias(c) for c, t in (("kills", "long"), ("deaths", "long"), ("kill_impact", "double"), ("death_impact", "double"))))
     rows = nothing.unionByName(counted(F.col("d.causer_id"), causer_side, 1)).unionByName(counted(F.col("d.victim_id"), F.col("victim_side"), 0))
     return rows.groupBy("league_alias", "player_id").agg(*(F.sum(c).alias(c) for c in ("kills", "deaths", "kill_impact", "death_impact")))
+
+
+def kill_positions(build: GameBuild, cell: float = 1000) -> DataFrame:
+    """Kills and deaths per map, side and square of the map, `cell` units wide.
+
+    A player stood where the round's last snapshot before the hit shows them.
+    Hits of players whom no earlier snapshot shows, or whom the round does not
+    list, are left out. Snapshots are by far the most frequent events: each is
+    sent once, as one row, to the kills of its round.
+    """
+
+    def moment(who: str) -> Column:
+        is_kill = F.lit(int(who == "causer")).cast("long")
+        return F.struct("event_pos", F.col(f"{who}_num").alias("player_num"), is_kill.alias("kills"), (1 - is_kill).alias("deaths"))
+
+    both = F.flatten(F.collect_list(F.array(moment("causer"), moment("victim"))))
+    moments = build.hits.filter("kill_event").groupBy(*ROUND).agg(both.alias("moments"))
+    rounds = played_rounds(build).join(game_maps(build.configs), "file_path", "left").select(*ROUND, "map_name", "players", "participant_mapping")
+    seen = snapshots(build.events_raw, build.leagues, build.years).join(moments.join(rounds, [*ROUND]), [*ROUND])
+    one = seen.select(*ROUND, "event_pos", "map_name", "players", "participant_mapping", "moments", F.explode("positions").alias("p"))
+    later = F.filter("moments", lambda m: (m["player_num"] == F.col("p.player_num")) & (m["event_pos"] > F.col("event_pos")))
+    modes = listed(F.try_element_at("participant_mapping", F.col("p.player_num")), "team_mode")
+    stood = one.select(*ROUND, "event_pos", "map_name", modes.alias("modes"), "p", F.explode(later).alias("m"))
+    last = stood.groupBy(*ROUND, "m").agg(F.max(F.struct("event_pos", "p", "map_name", "modes")).alias("at"))
+    square = [F.floor(F.col(f"at.p.{axis}") / F.lit(cell)).alias(f"cell_{axis}") for axis in ("x", "y")]
+    placed = last.select("at.map_name", F.explode("at.modes").alias("team_mode"), *square, "m.kills", "m.deaths")
+    return placed.groupBy("map_name", "team_mode", "cell_x", "cell_y").agg(F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths"))

@@ -388,3 +388,8 @@ def tournament_standings(spark: SparkSession, root: str) -> DataFrame:
 def teammate_trades(spark: SparkSession, root: str) -> DataFrame:
     """How often teammates avenge each other within seconds."""
     return rounds.teammate_trades(_staged(spark, root))
+
+
+def kill_positions(spark: SparkSession, root: str, cell: float = 1000) -> DataFrame:
+    """Where on each map attackers and defenders kill and die."""
+    return rounds.kill_positions(_staged(spark, root), cell)

@@ -137,6 +137,7 @@ CONFIGURATION_PAYLOAD = (
 )
 ROUND_ENDED_PAYLOAD = "struct<roundNumber:bigint,winningTeam:struct<value:bigint>>"
 ACTION_PAYLOAD = "struct<playerId:struct<value:bigint>,planterId:struct<value:bigint>>"
+SNAPSHOT_PAYLOAD = "struct<players:array<struct<playerId:struct<value:bigint>,position:struct<x:double,y:double>>>>"
 
 # Raw master and mapping records as they appear in the feed's JSON arrays. Ids
 # are read as text, which accepts quoted and bare numbers alike.
