@@ -278,65 +278,3 @@ def replacement_candidates(stats: DataFrame, player_id: int, league: str, role:
             "distance",
         )
     )
-
-
-TEAM_ROLES = ("duelist", "initiator", "controller", "sentinel", "flex")
-"""The five slots of a composition, in the order they are filled."""
-
-
-def compose_team(shortlist_rows: DataFrame) -> DataFrame:
-    """Pick five players of all leagues' shortlists together and give each a role.
-
-    `shortlist_rows` are scouting_report rows (per-game rows of shortlisted
-    players). Players are scored by kills plus damage per game (150 damage
-    count as one kill); the five best form the team. Roles follow the
-    profile: the most kills per game plays duelist, then the most damage
-    dealt initiator, the least damage taken sentinel, the most attacking
-    games controller, and the remaining player flex.
-    """
-    per_player = shortlist_rows.groupBy("player_id").agg(
-        F.min("league_alias").alias("league_alias"),
-        F.count_distinct("year", "esports_game_id").alias("games"),
-        F.sum("players_killed").alias("kills"),
-        F.sum("damage_dealt").alias("dealt"),
-        F.sum("damage_taken").alias("taken"),
-        F.sum((F.col("team_role") == "attacking team").cast("int")).alias("attack_rows"),
-        F.first("regions").alias("regions"),
-    )
-    g = F.greatest(F.col("games"), F.lit(1))
-    prof = (
-        per_player.withColumn("kills_pg", F.col("kills") / g)
-        .withColumn("dealt_pg", F.col("dealt") / g)
-        .withColumn("taken_pg", F.col("taken") / g)
-        .withColumn("score", F.col("kills_pg") + F.col("dealt_pg") / 150.0)
-    )
-    everyone = Window.partitionBy()
-    best = prof.orderBy(F.desc("score"), "player_id").limit(5)
-    team = best.withColumn("_pick", F.row_number().over(everyone.orderBy(F.desc("score"), "player_id")))
-    r_duelist = F.row_number().over(everyone.orderBy(F.desc("kills_pg"), "player_id"))
-    team = team.withColumn("_r1", r_duelist)
-    rest1 = F.when(F.col("_r1") > 1, F.col("dealt_pg"))
-    team = team.withColumn("_r2", F.row_number().over(everyone.orderBy(F.desc_nulls_last(rest1), "player_id")))
-    rest2 = F.when((F.col("_r1") > 1) & (F.col("_r2") > 1), F.col("taken_pg"))
-    team = team.withColumn("_r3", F.row_number().over(everyone.orderBy(F.asc_nulls_last(rest2), "player_id")))
-    rest3 = F.when((F.col("_r1") > 1) & (F.col("_r2") > 1) & (F.col("_r3") > 1), F.col("attack_rows"))
-    team = team.withColumn("_r4", F.row_number().over(everyone.orderBy(F.desc_nulls_last(rest3), "player_id")))
-    role = (
-        F.when(F.col("_r1") == 1, F.lit(TEAM_ROLES[0]))
-        .when(F.col("_r2") == 1, F.lit(TEAM_ROLES[1]))
-        .when(F.col("_r3") == 1, F.lit(TEAM_ROLES[3]))
-        .when(F.col("_r4") == 1, F.lit(TEAM_ROLES[2]))
-        .otherwise(F.lit(TEAM_ROLES[4]))
-    )
-    return team.select(
-        "league_alias",
-        "player_id",
-        role.alias("role"),
-        F.col("_pick").cast("bigint").alias("pick"),
-        "games",
-        F.round("kills_pg", 3).alias("kills_per_game"),
-        F.round("dealt_pg", 1).alias("damage_dealt_per_game"),
-        F.round("taken_pg", 1).alias("damage_taken_per_game"),
-        F.round("score", 3).alias("score"),
-        "regions",
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spikelake import LEAGUES
 from spikelake.functions.events import game_file_keys
-from spikelake.operators import analytics, effects, lake as lake_ops, mappings, master, rounds, scouting
+from spikelake.operators import analytics, composition, effects, lake as lake_ops, mappings, master, rounds, scouting
 from spikelake.operators import events as ev
 from spikelake.operators.games import FILE_KEY, GameBuild
 from spikelake.plans import build as jobs
@@ -353,8 +353,10 @@ def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compose_team(spark: SparkSession, root: str) -> DataFrame:
-    report = scouting.scouting_report(_stored_stats(spark, root), _region_lookup(spark, root), None, SHORTLIST, SEED)
-    return analytics.compose_team(report)
+    """Five players of the leagues' shortlists and their roles, chosen together."""
+    b = _staged(spark, root)
+    report = scouting.scouting_report(b.stats, _region_lookup(spark, root), None, SHORTLIST, SEED)
+    return composition.team_report(report, rounds.role_metrics(b))
 
 
 # ------------------------------------------------------------------ rounds

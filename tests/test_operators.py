@@ -130,24 +130,6 @@ def test_replacement_candidates_match_brute_force_distance(spark):
     assert {r.replaced_player_id for r in out} == {1} and {r.team_role for r in out} == {"attacking team"}
 
 
-def test_compose_team_picks_five_best_with_distinct_roles(spark):
-    rows = []
-    for pid in range(1, 9):
-        for game in (1, 2):
-            rows.append(Row(league_alias="L", player_id=pid, year=2024, esports_game_id=game,
-                            team_role="attacking team" if pid % 2 else "defending team",
-                            damage_dealt=100 * pid, damage_taken=50 + pid, players_killed=pid % 4,
-                            regions=["NA"]))
-    df = spark.createDataFrame(rows)
-    team = analytics.compose_team(df).collect()
-    score = {pid: (pid % 4) + (100 * pid) / 150.0 for pid in range(1, 9)}
-    best = sorted(score, key=lambda p: (-score[p], p))[:5]
-    assert sorted(r.player_id for r in team) == sorted(best)
-    assert sorted(r.role for r in team) == sorted(analytics.TEAM_ROLES)
-    duelist = max(best, key=lambda p: (p % 4, -p))
-    assert next(r for r in team if r.role == "duelist").player_id == duelist
-
-
 # ------------------------------------------------------------------ scouting
 
 
