@@ -13,12 +13,6 @@ ENVELOPE_KEYS = ("metadata", "platformGameId")
 # Event types the feed repeats many times per second and the statistics never read.
 NOISE_EVENTS = ("snapshot", "observerTarget")
 
-# {alias}/games/{year}/{platform_game_id}.json, optionally gzipped, at the end of a path.
-GAME_FILE_PATTERN = r"(?:^|/)([^/]+)/games/([0-9]+)/([^/]+?)\.json(?:\.gz)?$"
-
-# {alias}/esports-data/{name}.json, optionally gzipped.
-MASTER_FILE_PATTERN = r"(?:^|/)([^/]+)/esports-data/([^/]+?)\.json(?:\.gz)?$"
-
 
 def game_file_keys(path: Column) -> list[Column]:
     """league_alias, year and platform_game_id of a game file path; NULLs if it is not one.

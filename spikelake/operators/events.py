@@ -62,16 +62,6 @@ def parse_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def restrict_files(parsed: DataFrame, leagues: Iterable[str] | None, years: Iterable[int] | None) -> DataFrame:
-    """Keep the rows of the requested league folders and year folders."""
-    out = parsed
-    if leagues is not None:
-        out = out.filter(F.col("league_alias").isin(list(leagues)))
-    if years is not None:
-        out = out.filter(F.col("year").isin([int(y) for y in years]))
-    return out
-
-
 def decoded_events(raw: DataFrame) -> DataFrame:
     """Typed event table without noise: one row per distinct (file_path, event_pos).
 

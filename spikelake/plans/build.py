@@ -45,24 +45,25 @@ class BuildOutcome:
 
 def staged_build(
     spark: SparkSession,
-    events: DataFrame,
+    events: DataFrame | None,
     mappings: DataFrame,
     lake_files: DataFrame,
     work: str,
     leagues: Iterable[str] | None = None,
     years: Iterable[int] | None = None,
     expected_rows: int = EXPECTED_SUMMARY_ROWS,
+    facts: DataFrame | None = None,
 ) -> GameBuild:
     """A GameBuild whose event facts, per-round tables, summary and audit are materialised under `work`.
 
-    The facts are parsed from JSON once. The expected games (one row per game
+    The facts are parsed from JSON once, or given in place of the events. The expected games (one row per game
     and year), the defining configuration of each round, the per-round ledger
     and the rosters (a few hundred rows per game each) are then written once,
     since both the summary and the fault checks of the audit read them; the
     summary (a few dozen rows per game) and the audit (one row per game) are
     small tables that the statistics and the per-game queries all read.
     """
-    first = GameBuild(events, mappings, lake_files, leagues, years, expected_rows)
+    first = GameBuild(events, mappings, lake_files, leagues, years, expected_rows, facts=facts)
     facts = stage(first.facts, f"{work}/facts")
     build = GameBuild(events, mappings, lake_files, leagues, years, expected_rows, facts=facts)
     for name in ("games", "first_configs", "ledger_by_player", "rosters_by_number", "summary"):

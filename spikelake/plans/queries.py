@@ -251,7 +251,7 @@ def _requested_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def players_in_league(spark: SparkSession, root: str) -> DataFrame:
-    return scouting.players_in_league(_stored_stats(spark, root), SCOUTED_LEAGUE)
+    return scouting.players_in_league(_stored_stats(spark, root, leagues=[SCOUTED_LEAGUE]), SCOUTED_LEAGUE)
 
 
 def league_pool_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -259,29 +259,29 @@ def league_pool_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_players(spark: SparkSession, root: str) -> DataFrame:
-    return scouting.random_players(_stored_stats(spark, root), SCOUTED_LEAGUE, SHORTLIST, SEED)
+    return scouting.random_players(_stored_stats(spark, root, leagues=[SCOUTED_LEAGUE]), SCOUTED_LEAGUE, SHORTLIST, SEED)
 
 
 def random_players_in_region(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stored_stats(spark, root)
+    stats = _stored_stats(spark, root, leagues=[SCOUTED_LEAGUE])
     lookup = _region_lookup(spark, root)
     return scouting.random_players_in_region(stats, lookup, SCOUTED_LEAGUE, SCOUTED_REGION, REGION_SHORTLIST, SEED)
 
 
 def player_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every recorded player id in one league."""
-    return scouting.player_stats(_stored_stats(spark, root), _requested_ids(spark, root), SCOUTED_LEAGUE)
+    return scouting.player_stats(_stored_stats(spark, root, leagues=[SCOUTED_LEAGUE]), _requested_ids(spark, root), SCOUTED_LEAGUE)
 
 
 def player_stats_by_year(spark: SparkSession, root: str) -> DataFrame:
     return scouting.player_stats_by_year(
-        _stored_stats(spark, root), _requested_ids(spark, root), SCOUTED_LEAGUE, [2024]
+        _stored_stats(spark, root, leagues=[SCOUTED_LEAGUE]), _requested_ids(spark, root), SCOUTED_LEAGUE, [2024]
     )
 
 
 def player_stats_by_map(spark: SparkSession, root: str, league: str = "game-changers", player_ids=None, maps=None) -> DataFrame:
     """Statistics per game and map, as stored, of a league's players."""
-    table = f"{_stored_build(spark, root)}/{jobs.GAME_STATS_TABLE}"
+    table = f"{_stored_build(spark, root, leagues=[league])}/{jobs.GAME_STATS_TABLE}"
     return scouting.player_stats_by_map(stored.read_stored_game_stats(spark, table), league, player_ids, maps)
 
 
@@ -345,7 +345,7 @@ def stat_trend_annotation(spark: SparkSession, root: str) -> DataFrame:
 
 def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates for the first player of the seeded shortlist, on the attacking side."""
-    stats = _stored_stats(spark, root)
+    stats = _stored_stats(spark, root, leagues=[SCOUTED_LEAGUE])
     first = scouting.random_players(stats, SCOUTED_LEAGUE, SHORTLIST, SEED).orderBy(
         scouting.draw_order(SEED, F.col("player_id"))
     ).first()

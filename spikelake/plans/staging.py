@@ -52,11 +52,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write `df` once as Parquet at `path` and return a DataFrame reading it back."""
     df.write.mode("errorifexists").parquet(path)

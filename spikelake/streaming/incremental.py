@@ -3,18 +3,19 @@
 Event rows arrive as files in a landing folder, oldest first (all rows of a
 game file share one landing time). Each micro-batch
 
-1. appends its rows to a raw event table under the output folder,
-   partitioned by a hash bucket of file_path and written per batch id, so a
-   replayed batch overwrites its own folder instead of appending twice;
-2. rebuilds exactly the game files the batch touched, from all their rows
+1. parses its rows and adds their facts to a store under the output folder,
+   which has a folder for every game file and in it one for every batch id, so
+   a replayed batch overwrites its own part instead of appending twice;
+2. rebuilds exactly the game files the batch touched, from all their facts
    seen so far (rows that arrive twice count once), against the mapping and
-   file-listing tables as they are at that step;
+   file-listing tables as they are at that step. It opens the folders of these
+   files only, whatever else was stored before;
 3. merges the result game by game into the statistics table and its audit,
    rewriting only the league-year partitions that changed.
 
 Each run first compares the expected games (mapping record and landed file)
 with those that the run before it saw, and rebuilds the ones that are new or
-changed from their stored rows. A mapping or listing that arrives after its
+changed from their stored facts. A mapping or listing that arrives after its
 game file, or is corrected later, therefore takes effect at the next run.
 
 Progress is kept in the stream's checkpoint, so a stopped job resumes where
@@ -27,25 +28,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelake import EXPECTED_SUMMARY_ROWS
+from spikelake.operators.events import event_facts
 from spikelake.operators.games import FILE_KEY, GameBuild
 from spikelake.plans import build as jobs
 from spikelake.plans.staging import new_run_folder, remove_folder, stage
 from spikelake.sources import schemas, stored
 
-RAW_EVENTS_TABLE = "_event_rows"
+FACTS_TABLE = "_event_facts"
+LANDED_FILES_TABLE = "_landed_files"
 EXPECTED_GAMES_TABLE = "_expected_games"
-FILE_BUCKETS = 1024
-"""Hash buckets of file_path in the raw event table. A batch re-reads the rows
-seen so far of the buckets it touched, so the share of history one batch
-reads is about (files in the batch) / FILE_BUCKETS."""
 
 
-def _bucket(path_col) -> F.Column:
-    return F.pmod(F.xxhash64(path_col), F.lit(FILE_BUCKETS)).cast("int")
+def _folder_key(file_path: str) -> Column:
+    """Names the folder that holds a game file's facts."""
+    return F.concat(F.lit("g"), F.lower(F.hex(F.xxhash64(file_path))))
 
 
 class IncrementalBuild:
@@ -63,31 +63,42 @@ class IncrementalBuild:
     ):
         self.spark = spark
         self.table_root = table_root
-        self.raw_table = f"{table_root}/{RAW_EVENTS_TABLE}"
+        self.facts_table = f"{table_root}/{FACTS_TABLE}"
+        self.landed_table = f"{table_root}/{LANDED_FILES_TABLE}"
         self.read_mappings = read_mappings
         self.read_lake_files = read_lake_files
         self.scope = (None if leagues is None else list(leagues), None if years is None else list(years), expected_rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The foreachBatch function: stores the rows, then rebuilds the files they belong to."""
-        rows = batch.select(*schemas.GAME_EVENTS.fieldNames()).withColumn("file_bucket", _bucket(F.col("file_path")))
-        folder = f"{self.raw_table}/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("file_bucket").parquet(folder)
-        if not batch.isEmpty():
-            self.rebuild(self.spark.read.parquet(folder).select("file_path").distinct())
-
-    def rebuild(self, files: DataFrame) -> None:
-        """Rebuilds the games of the given files (column file_path) from all their stored rows."""
+        """The foreachBatch function: stores the facts, then rebuilds the files they belong to."""
+        if batch.isEmpty():
+            return
+        keyed = event_facts(batch).withColumn("game", _folder_key("file_path")).withColumn("batch_id", F.lit(batch_id))
+        # Few files for each game, but more than one task for a very large one.
+        rows = keyed.hint("rebalance", "game").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("game", "batch_id").parquet(self.facts_table)
+        landed = f"{self.landed_table}/batch_id={batch_id}"
+        batch.select("file_path").distinct().write.mode("overwrite").parquet(landed)
+        files = self.spark.read.parquet(landed)
+        self.rebuild(files, self.stored_facts(files))
+
+    def stored_facts(self, files: DataFrame | None = None) -> DataFrame:
+        """All facts stored so far, or those of one batch's game files, read from their folders alone."""
+        folders = [self.facts_table]
+        if files is not None:
+            folders = [f"{self.facts_table}/game={r[0]}" for r in files.select(_folder_key("file_path")).distinct().collect()]
+        folders = [f for f in folders if stored.exists(self.spark, f)]  # a file without any fact has none
+        if not folders:
+            return event_facts(self.spark.createDataFrame([], schemas.GAME_EVENTS))
+        return self.spark.read.option("basePath", self.facts_table).parquet(*folders).drop("game", "batch_id")
+
+    def rebuild(self, files: DataFrame, facts: DataFrame) -> None:
+        """Rebuilds the games of the given files (column file_path) from their facts."""
         work = new_run_folder(self.spark, "incremental-build")
         try:
             files = stage(files, f"{work}/files")
-            buckets = [r[0] for r in files.select(_bucket(F.col("file_path"))).distinct().collect()]
-            if not buckets:
-                return
-            seen = self.spark.read.option("basePath", self.raw_table).parquet(self.raw_table)
-            events = seen.filter(F.col("file_bucket").isin(buckets)).join(files, "file_path", "left_semi")
-            events = events.select(*schemas.GAME_EVENTS.fieldNames())
-            build = jobs.staged_build(self.spark, events, self.read_mappings(), self.read_lake_files(), work, *self.scope)
+            own = facts.join(files, "file_path", "left_semi")
+            build = jobs.staged_build(self.spark, None, self.read_mappings(), self.read_lake_files(), work, *self.scope, facts=own)
             audit = build.audit_full.join(files, "file_path", "left_semi").select(*schemas.GAME_AUDIT_COLUMNS)
             jobs.merge_game_stats(self.spark, self.table_root, build.stats_with_maps, audit, drop_renamed=True)
         finally:
@@ -105,14 +116,16 @@ class IncrementalBuild:
             games = GameBuild(no_events, self.read_mappings(), self.read_lake_files(), *self.scope).games
             content = F.md5(F.to_json(F.struct(*[c for c in games.columns if c != "record_pos"])))
             games = stage(games.select(*FILE_KEY, "file_path", content.alias("content")), f"{work}/games")
-            if stored.exists(self.spark, self.raw_table):
+            if stored.exists(self.spark, self.landed_table):
                 changed = games.filter(F.col("file_path").isNotNull())
                 if stored.exists(self.spark, table):
                     before = self.spark.read.parquet(table)
                     changed = changed.join(before, [*FILE_KEY, "content"], "left_anti")
                     jobs.remove_games(self.spark, self.table_root, before.join(games, [*FILE_KEY], "left_anti"))
-                landed = self.spark.read.parquet(self.raw_table).select("file_path").distinct()
-                self.rebuild(changed.select("file_path").distinct().join(landed, "file_path", "left_semi"))
+                landed = self.spark.read.parquet(self.landed_table).select("file_path").distinct()
+                files = landed.join(changed, "file_path", "left_semi")
+                if not files.isEmpty():
+                    self.rebuild(files, self.stored_facts())
             # only now: a run that fails before this line finds the same changes again
             games.write.mode("overwrite").parquet(table)
         finally:

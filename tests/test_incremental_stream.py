@@ -8,7 +8,7 @@ from sample_tables import tables
 from spikelake.operators import games_sql
 from spikelake.plans.staging import new_run_folder
 from spikelake.sources.tables import Lake
-from spikelake.streaming.incremental import read_incremental_stats, run_incremental_build
+from spikelake.streaming.incremental import IncrementalBuild, read_incremental_stats, run_incremental_build
 from spikelake.testing.compare import diff, duckdb_rows, spark_rows
 
 
@@ -71,3 +71,20 @@ def test_games_whose_mapping_is_withdrawn_lose_their_rows(spark):
     left = sorted(map(tuple, withdrawn.collect()))
     assert left == sorted(tuple(r) for r in before if r.league_alias != "vct-international")
     assert 0 < len(left) < len(before)
+
+
+def test_a_batch_opens_the_facts_of_its_own_games_only(spark):
+    lake = Lake(spark, tables("sf0.001"))
+    build = IncrementalBuild(spark, new_run_folder(spark, "own-games"), lambda: lake.game_mappings, lambda: lake.lake_files)
+    paths = [r.file_path for r in lake.game_events.select("file_path").distinct().orderBy("file_path").limit(4).collect()]
+    opened = []
+    # the last batch delivers the second one's game again
+    for batch_id, path in enumerate([*paths, paths[1]]):
+        batch = lake.game_events.where(F.col("file_path") == path)
+        build.process(batch, batch_id)
+        build.process(batch, batch_id)  # a replay replaces what it stored
+        facts = build.stored_facts(batch.select("file_path"))
+        assert {r.file_path for r in facts.select("file_path").distinct().collect()} == {path}
+        opened.append((len(facts.inputFiles()), facts.count()))
+    assert opened[4][1] == 2 * opened[1][1]
+    assert max(files for files, _ in opened[:4]) <= 2
