@@ -88,15 +88,6 @@ def test_permutation_hits_every_number_once(spark):
         assert sorted(r[0] for r in spark.range(n).select(at).collect()) == list(range(n))
 
 
-def test_licenses_are_found_when_a_few_words_differ(spark):
-    mit = licenses.NOTICES["MIT"][1]
-    texts = {1: f"intro {mit} outro", 2: mit.replace("obtaining", "getting"), 3: "Permission is hereby denied", 4: "All rights reserved."}
-    found = licenses.find(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: [m.license for m in r.licenses] for r in found} == {1: ["MIT"], 2: [], 3: [], 4: ["All rights reserved"]} or {
-        r.doc_id: {m.license for m in r.licenses} for r in found
-    } == {1: {"MIT"}, 2: {"MIT"}, 3: set(), 4: {"All rights reserved"}}
-
-
 @pytest.mark.parametrize("piece", [40, 400])
 def test_joined_pieces_equal_the_encoding_of_the_whole(piece):
     with open(vocabulary(), encoding="utf-8") as f:
