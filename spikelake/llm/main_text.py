@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ LEAST_ARTICLES = 3
 """Fewer different articles don't tell what is constant."""
 
 ALIGNED = 40
-"""Neighbours that are aligned with each other at once, where pages differ for longer than that."""
+"""Lists of children up to this length are aligned in one table; longer ones are divided first, at the best place."""
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)|[^>=]++|=)*+)>", re.S
@@ -216,8 +217,37 @@ def _anchors(a: list[Node], b: list[Node]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
+def _in_common(a: list[Node], b: list[Node]) -> np.ndarray:
+    """How much all of a can have in common with the first k nodes of b, for every k from 0."""
+    tags, texts, holders = defaultdict(list), defaultdict(list), defaultdict(list)
+    for j, y in enumerate(b):
+        tags[y.tag].append(j)
+        texts[y.text].append(j)
+        for key in {c.likeness for c in y.inner}:
+            holders[key].append(j)
+    tags, texts, holders = ({key: np.array(at) for key, at in places.items()} for places in (tags, texts, holders))
+    best = np.zeros(len(b) + 1, dtype=np.int64)
+    for x in a:
+        if x.tag not in tags:
+            continue
+        alike = np.ones(len(b), dtype=np.int64)
+        for at in (texts.get(x.text), *map(holders.get, {c.likeness for c in x.inner})):
+            if at is not None:
+                alike[at] += 1
+        gain = np.zeros_like(alike)
+        gain[tags[x.tag]] = alike[tags[x.tag]]
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gain))
+    return best
+
+
 def _aligned(a: list[Node], b: list[Node]) -> Iterator[tuple[Node, Node]]:
-    """The order-preserving match of two short lists of nodes whose trees have the most in common."""
+    """The order-preserving match of two lists of nodes whose trees have the most in common."""
+    if len(a) > 1 and len(a) * len(b) > ALIGNED**2:
+        half = len(a) // 2
+        cut = int((_in_common(a[:half], b) + _in_common(a[half:][::-1], b[::-1])[::-1]).argmax())
+        yield from _aligned(a[:half], b[:cut])
+        yield from _aligned(a[half:], b[cut:])
+        return
     below = [[frozenset(c.likeness for c in n.inner) for n in side] for side in (a, b)]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     gain = [[0 if x.tag != y.tag else 1 + (x.text == y.text) + len(below[0][i] & below[1][j]) for j, y in enumerate(b)] for i, x in enumerate(a)]
@@ -251,8 +281,8 @@ def _matched(a: list[Node], b: list[Node]) -> Iterator[tuple[Node, Node]]:
     a, b = [n for n in a[start : ends[0]] if n.shared], b[start : ends[1]]
     i = j = 0
     for x, y in [*_anchors(a, b), (len(a), len(b))]:
-        for k in range(0, min(x - i, y - j), ALIGNED):
-            yield from _aligned(a[i + k : min(x, i + k + ALIGNED)], b[j + k : min(y, j + k + ALIGNED)])
+        if x > i and y > j:
+            yield from _aligned(a[i:x], b[j:y])
         if x < len(a):
             yield a[x], b[y]
         i, j = x + 1, y + 1

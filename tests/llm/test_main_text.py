@@ -69,6 +69,35 @@ def test_two_articles_tell_no_template_and_no_pages_give_no_rows(spark):
     assert extracted(spark, []) == []
 
 
+def test_constant_texts_are_found_behind_many_more_children():
+    """A notice is matched although one page has 150 more teasers before it, all with a text that the other page has."""
+
+    def page(seed, teasers):
+        before = "".join(f"<div><p>{words((seed, k))}</p><p>more</p></div>" for k in range(teasers))
+        notices = "".join(f"<section><p>Notice {k}</p><p>{words((seed, k, 'n'))}</p></section>" for k in range(60))
+        return main_text.parse(f"<body>{before}{notices}<p>{seed}</p></body>")
+
+    long, short = page("a", 155), page("b", 5)
+    notices = {main_text._key(p) for p in long.nodes if p.text.startswith("Notice")}
+    assert len(notices) == 60
+    assert notices <= main_text.constants(long, short)
+    assert notices <= main_text.constants(short, long)
+
+
+def test_long_lists_are_aligned_as_well_as_short_ones(monkeypatch):
+    def children(seed):
+        rng = random.Random(seed)
+        return main_text.parse("".join(f"<{t}><i>{rng.randrange(9)}</i><b>{rng.randrange(9)}</b></{t}>" for t in rng.choices(["div", "section"], k=70))).inner
+
+    def common(pairs):
+        return sum(1 + (x.text == y.text) + len({c.likeness for c in x.inner} & {c.likeness for c in y.inner}) for x, y in pairs)
+
+    a, b = children(1), children(2)
+    divided = list(main_text._aligned(a, b))
+    monkeypatch.setattr(main_text, "ALIGNED", 100)
+    assert common(divided) == common(main_text._aligned(a, b))
+
+
 def test_large_and_deep_pages_end_in_seconds():
     def table(seed):
         cells = ("".join(f"<td>{words((seed, r, c), 2)}</td>" for c in range(20)) for r in range(500))
