@@ -33,7 +33,7 @@ def played_rounds(build: GameBuild) -> DataFrame:
         .agg(F.min_by(F.struct("winning_team"), F.col("event_pos")).alias("first_end"))
     )
     sides = build.first_configs.select(*ROUND, "attacking_team")
-    rounds = line_ups.join(sides, [*ROUND]).join(winners, [*ROUND], "left").join(games, "file_path")
+    rounds = line_ups.join(sides.hint("merge"), [*ROUND]).join(winners.hint("merge"), [*ROUND], "left").join(games, "file_path")
     return rounds.withColumn("attackers_won", F.col("first_end.winning_team") == F.col("attacking_team")).drop("first_end", "attacking_team")
 
 
@@ -41,7 +41,7 @@ def killing_hits(build: GameBuild, rounds: DataFrame) -> DataFrame:
     """The killing hits of the given rounds, with global player ids beside the round's columns."""
     kills = build.hits.filter("kill_event").select(*ROUND, "event_pos", "causer_num", "victim_num")
     mapped = [F.try_element_at("participant_mapping", F.col(f"{who}_num")).alias(f"{who}_id") for who in ("causer", "victim")]
-    return kills.join(rounds, [*ROUND]).select(*rounds.columns, "event_pos", *mapped)
+    return kills.join(rounds.hint("merge"), [*ROUND]).select(*rounds.columns, "event_pos", *mapped)
 
 
 def listed(player_id: Column, field: str) -> Column:
@@ -96,7 +96,7 @@ def role_metrics(build: GameBuild) -> DataFrame:
     opening_kills = first.select(*ROUND, F.col("kill.player_num").alias("player_num"), *counted(opening_kills=F.lit(1)))
     opening_deaths = first.select(*ROUND, F.col("kill.victim_num").alias("player_num"), *counted(opening_deaths=F.lit(1)))
     player = F.try_element_at("participant_mapping", F.col("player_num"))
-    actions = done.unionByName(opening_kills).unionByName(opening_deaths).join(rounds, [*ROUND]).withColumn("player_id", player)
+    actions = done.unionByName(opening_kills).unionByName(opening_deaths).join(rounds.hint("merge"), [*ROUND]).withColumn("player_id", player)
     by_side = actions.select("league_alias", "player_id", F.explode(listed(F.col("player_id"), "team_mode")).alias("team_mode"), *zero)
     present = F.explode(F.array_distinct(F.transform("players", lambda p: F.struct(p["player_id"], p["team_mode"])))).alias("p")
     seen = rounds.select("league_alias", present).select("league_alias", F.col("p.player_id"), F.col("p.team_mode"), *counted(rounds=F.lit(1)))

@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 
 from sample_tables import tables
+from spikelake.operators import rounds
 from spikelake.plans import queries
 
 
 def test_round_tables_are_joined_by_sorting(spark, capsys):
     build = queries._staged(spark, tables("sf0.001"))
+    played = rounds.played_rounds(build)
     joined = {
         "summary": build.joined,
         "hits": build.damage_events,
         "ledger": build.round_damage,
+        "kills": rounds.killing_hits(build, played),
+        "actions": rounds.role_metrics(build),
     }
     capsys.readouterr()
     found = {}
