@@ -103,3 +103,12 @@ def test_duels_match_sql(spark, table_set):
     root = tables(table_set)
     build = queries._staged(spark, root)
     assert diff(spark_rows(rounds.duels(build)), duckdb_rows(root, rounds_sql.DUELS_SQL)) == ""
+
+
+def test_the_driver_gets_one_number_for_each_player(spark, monkeypatch):
+    players = 150
+    duels = spark.createDataFrame([("one", p, (p + k) % players, k) for p in range(players) for k in (1, 2, 7)], DUELS)
+    sent, to_arrow = [], type(duels).toArrow
+    monkeypatch.setattr(type(duels), "toArrow", lambda df: sent.append(to_arrow(df)) or sent[-1])
+    assert effects.duel_ratings(duels).count() == players
+    assert {(t.num_rows, t.column_names[0], str(t.schema.types[1])) for t in sent} == {(players, "place", "double")}
