@@ -4,12 +4,12 @@ Event rows arrive as files in a landing folder, oldest first (all rows of a
 game file share one landing time). Each micro-batch
 
 1. parses its rows and adds their facts to a store under the output folder,
-   which has a folder for every game file and in it one for every batch id, so
-   a replayed batch overwrites its own part instead of appending twice;
+   which has one folder for every batch id, so a replayed batch overwrites its
+   own part instead of appending twice;
 2. rebuilds exactly the game files the batch touched, from all their facts
    seen so far (rows that arrive twice count once), against the mapping and
-   file-listing tables as they are at that step. It opens the folders of these
-   files only, whatever else was stored before;
+   file-listing tables as they are at that step. It opens only the folders of
+   batches that delivered one of these files, whatever else was stored before;
 3. merges the result game by game into the statistics table and its audit,
    rewriting only the league-year partitions that changed.
 
@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelake import EXPECTED_SUMMARY_ROWS
@@ -43,11 +43,6 @@ LANDED_FILES_TABLE = "_landed_files"
 EXPECTED_GAMES_TABLE = "_expected_games"
 
 
-def _folder_key(file_path: str) -> Column:
-    """Names the folder that holds a game file's facts."""
-    return F.concat(F.lit("g"), F.lower(F.hex(F.xxhash64(file_path))))
-
-
 class IncrementalBuild:
     """Keeps the statistics table under `table_root` current; the parameters are those of a batch build."""
 
@@ -73,24 +68,19 @@ class IncrementalBuild:
         """The foreachBatch function: stores the facts, then rebuilds the files they belong to."""
         if batch.isEmpty():
             return
-        keyed = event_facts(batch).withColumn("game", _folder_key("file_path")).withColumn("batch_id", F.lit(batch_id))
-        # Few files for each game, but more than one task for a very large one.
-        rows = keyed.hint("rebalance", "game").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        rows.partitionBy("game", "batch_id").parquet(self.facts_table)
+        # Few files, each with whole games, but more than one task for a very large game.
+        facts = event_facts(batch).hint("rebalance", "file_path")
+        facts.write.mode("overwrite").parquet(f"{self.facts_table}/batch_id={batch_id}")
         landed = f"{self.landed_table}/batch_id={batch_id}"
         batch.select("file_path").distinct().write.mode("overwrite").parquet(landed)
         files = self.spark.read.parquet(landed)
         self.rebuild(files, self.stored_facts(files))
 
-    def stored_facts(self, files: DataFrame | None = None) -> DataFrame:
-        """All facts stored so far, or those of one batch's game files, read from their folders alone."""
-        folders = [self.facts_table]
-        if files is not None:
-            folders = [f"{self.facts_table}/game={r[0]}" for r in files.select(_folder_key("file_path")).distinct().collect()]
-        folders = [f for f in folders if stored.exists(self.spark, f)]  # a file without any fact has none
-        if not folders:
-            return event_facts(self.spark.createDataFrame([], schemas.GAME_EVENTS))
-        return self.spark.read.option("basePath", self.facts_table).parquet(*folders).drop("game", "batch_id")
+    def stored_facts(self, files: DataFrame) -> DataFrame:
+        """The facts of every batch that delivered one of the files (column file_path), other files of these batches included."""
+        landed = self.spark.read.parquet(self.landed_table).join(files, "file_path", "left_semi")
+        folders = [f"{self.facts_table}/batch_id={r[0]}" for r in landed.select("batch_id").distinct().collect()]
+        return self.spark.read.parquet(*folders)
 
     def rebuild(self, files: DataFrame, facts: DataFrame) -> None:
         """Rebuilds the games of the given files (column file_path) from their facts."""
@@ -125,7 +115,7 @@ class IncrementalBuild:
                 landed = self.spark.read.parquet(self.landed_table).select("file_path").distinct()
                 files = landed.join(changed, "file_path", "left_semi")
                 if not files.isEmpty():
-                    self.rebuild(files, self.stored_facts())
+                    self.rebuild(files, self.stored_facts(files))
             # only now: a run that fails before this line finds the same changes again
             games.write.mode("overwrite").parquet(table)
         finally:

@@ -88,3 +88,12 @@ def test_a_batch_opens_the_facts_of_its_own_games_only(spark):
         opened.append((len(facts.inputFiles()), facts.count()))
     assert opened[4][1] == 2 * opened[1][1]
     assert max(files for files, _ in opened[:4]) <= 2
+
+
+def test_folders_of_the_store_grow_with_batches_not_with_games(spark):
+    lake = Lake(spark, tables("sf0.001"))
+    build = IncrementalBuild(spark, new_run_folder(spark, "few-folders"), lambda: lake.game_mappings, lambda: lake.lake_files)
+    assert lake.game_events.select("file_path").distinct().count() > 2
+    build.process(lake.game_events, 0)
+    files = build.stored_facts(lake.game_events.select("file_path")).inputFiles()
+    assert len({f.rsplit("/", 1)[0] for f in files}) == 1
