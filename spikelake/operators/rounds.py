@@ -33,7 +33,7 @@ def played_rounds(build: GameBuild) -> DataFrame:
         .agg(F.min_by(F.struct("winning_team"), F.col("event_pos")).alias("first_end"))
     )
     sides = build.first_configs.select(*ROUND, "attacking_team")
-    rounds = line_ups.join(sides.hint("merge"), [*ROUND]).join(winners.hint("merge"), [*ROUND], "left").join(games, "file_path")
+    rounds = line_ups.join(sides.hint("merge"), [*ROUND]).join(winners.hint("merge"), [*ROUND], "left").join(games.hint("merge"), "file_path")
     return rounds.withColumn("attackers_won", F.col("first_end.winning_team") == F.col("attacking_team")).drop("first_end", "attacking_team")
 
 

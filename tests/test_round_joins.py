@@ -18,6 +18,7 @@ def test_round_tables_are_joined_by_sorting(spark, capsys):
         "ledger": build.round_damage,
         "kills": rounds.killing_hits(build, played),
         "actions": rounds.role_metrics(build),
+        "line-ups": played,
     }
     capsys.readouterr()
     found = {}
