@@ -110,9 +110,9 @@ def pistol_round_stats(
     winners = results.filter(F.col("round_num").isin(rounds))
     base = (
         rosters.filter(F.col("round_num").isin(rounds))
-        .join(accepted_files, "file_path", "inner")
-        .join(sums, ["file_path", "round_num", "player_id"], "left")
-        .join(winners, ["file_path", "round_num"], "left")
+        .join(accepted_files.hint("merge"), "file_path", "inner")
+        .join(sums.hint("merge"), ["file_path", "round_num", "player_id"], "left")
+        .join(winners.hint("merge"), ["file_path", "round_num"], "left")
     )
     winner_id = F.try_element_at("team_mapping", F.col("winning_team"))
     return base.select(

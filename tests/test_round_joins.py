@@ -19,6 +19,7 @@ def test_round_tables_are_joined_by_sorting(spark, capsys):
         "kills": rounds.killing_hits(build, played),
         "actions": rounds.role_metrics(build),
         "line-ups": played,
+        "pistol rounds": queries._pistol_rounds(build),
     }
     capsys.readouterr()
     found = {}
